@@ -1,18 +1,19 @@
-"""Versioned tables on any Hadoop-compatible file system.
-
-Each version of a table is a complete Parquet dataset in ``<table>/v=<n>``.
-A version counts only once Spark's output committer has written its
-``_SUCCESS`` marker, so a job that dies halfway leaves the previous version
-current. Writers never overwrite the folder they read from: a merge reads
-version ``n`` and writes version ``n + 1``.
-
-Batched outputs (``<table>/batch=<name>``) use the same marker: a batch that
-has no ``_SUCCESS`` was never committed and readers ignore it.
+"""Versioned tables and batch folders on any Hadoop-compatible file system.
+
+Each version of a table is a complete Parquet dataset in a folder named
+``v=<n>.<write id>``; each batch of an appended table is a folder named
+``batch=<name>.<write id>``. A folder counts only once Spark's output
+committer has written its ``_SUCCESS`` marker, so a job that dies halfway
+leaves nothing visible. Writers never overwrite or delete: a merge reads
+version ``n`` and writes version ``n + 1`` into a new folder, and a retry of
+a stopped write goes to a new folder too, while readers skip the folder the
+stopped write left behind.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -43,54 +44,77 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, os.path.join(path, _SUCCESS))
 
 
-def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    return [
-        name
-        for name in list_children(spark, path)
-        if name.startswith(prefix) and is_committed(spark, os.path.join(path, name))
-    ]
+def _committed(spark: SparkSession, table: str, prefix: str) -> dict[str, str]:
+    """Committed folders by logical name (the part between ``=`` and ``.``);
+    when a name was committed twice the first folder wins."""
+    out: dict[str, str] = {}
+    for name in list_children(spark, table):
+        if not name.startswith(prefix):
+            continue
+        logical = name[len(prefix):].split(".", 1)[0]
+        if logical not in out and is_committed(spark, os.path.join(table, name)):
+            out[logical] = name
+    return out
+
 
+def _unique(table: str, prefix: str, logical: str) -> str:
+    return os.path.join(table, f"{prefix}{logical}.{uuid.uuid4().hex[:12]}")
 
-def _version_of(name: str) -> int:
-    return int(name.split("=", 1)[1])
+
+# ---------------------------------------------------------------- versions
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
-    versions = [_version_of(n) for n in committed_children(spark, table, "v=")]
+    versions = [int(v) for v in _committed(spark, table, "v=")]
     return max(versions) if versions else None
 
 
-def version_path(table: str, version: int) -> str:
-    return os.path.join(table, f"v={version:08d}")
+def has_version(spark: SparkSession, table: str, version: int) -> bool:
+    return f"{version:08d}" in _committed(spark, table, "v=")
+
+
+def new_version_path(table: str, version: int) -> str:
+    return _unique(table, "v=", f"{version:08d}")
 
 
 def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The newest committed version, or an empty frame of ``schema``."""
-    v = current_version(spark, table)
-    if v is None:
+    committed = _committed(spark, table, "v=")
+    if not committed:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table, v))
+    latest = committed[max(committed)]
+    return spark.read.schema(schema).parquet(os.path.join(table, latest))
 
 
-def write_next(df: DataFrame, table: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as the next version and return its number."""
-    spark = df.sparkSession
-    v = (current_version(spark, table) or 0) + 1
-    path = version_path(table, v)
-    writer = df.write.mode("overwrite")
+def write_version(df: DataFrame, table: str, version: int, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(new_version_path(table, version))
+
+
+def write_next(df: DataFrame, table: str, partition_by: list[str] | None = None) -> int:
+    """Write ``df`` as the next version and return its number."""
+    v = (current_version(df.sparkSession, table) or 0) + 1
+    write_version(df, table, v, partition_by)
     return v
 
 
+# ---------------------------------------------------------------- batches
+
+
+def has_batch(spark: SparkSession, table: str, name: str) -> bool:
+    return name in _committed(spark, table, "batch=")
+
+
+def batch_path(table: str, name: str) -> str:
+    """A new folder for batch ``name``; it counts once committed."""
+    return _unique(table, "batch=", name)
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Union of every committed batch folder; uncommitted ones are ignored."""
-    names = committed_children(spark, table, "batch=")
+    """Union of every committed batch; uncommitted folders are ignored."""
+    names = list(_committed(spark, table, "batch=").values())
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[os.path.join(table, n) for n in names])
-
-
-def batch_path(table: str, name: str) -> str:
-    return os.path.join(table, f"batch={name}")
