@@ -16,7 +16,7 @@ from bitext.functions.text import NON_WS_CLASS, WS_CLASS
 
 # Characters removed from the end of the line before reading the ending:
 # whitespace, . ! ? " ' and the four curly quotes.
-_TRAILING = "(?:" + WS_CLASS + "|[.!?\"'“”‘’])+$"
+_TRAILING = "(?:" + WS_CLASS + "|[.!?\"'“”‘’])+\\z"
 
 LINE_BREAK = r"\r\n|\r|\n"
 

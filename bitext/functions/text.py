@@ -56,7 +56,7 @@ def strip_quotes(c: Column | str, mode: str = "none") -> Column:
     if mode == "none":
         return c
     if mode == "enclosing":
-        return F.regexp_replace(c, '^"+|"+$', "")
+        return F.regexp_replace(c, r'^"+|"+\z', "")
     return F.translate(c, '"', "")
 
 

@@ -62,7 +62,7 @@ def row_seed(job_seed: int, key: Column | str) -> Column:
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (the full Unicode set)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, "^" + WS_CLASS + "+|" + WS_CLASS + "+$", "")
+    return F.regexp_replace(c, "^" + WS_CLASS + "+|" + WS_CLASS + "+\\z", "")
 
 
 def generate(

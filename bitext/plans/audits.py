@@ -18,7 +18,8 @@ from bitext.functions.tokens13a import lower_tokens
 from bitext.operators.bleu import ngrams
 from bitext.operators.topk import top_k_per_group
 from bitext.operators.upsert import upsert_hypotheses
-from bitext.plans.evaluation import joined_outputs, scored_set
+from bitext.plans.common import SQL_NON_WS, SQL_WS
+from bitext.plans.evaluation import CURRENT_OUTPUTS_SQL, joined_outputs, scored_set
 from bitext.sources.tables import read_table
 
 MARKER = "translation note"
@@ -196,3 +197,26 @@ def number_changes_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     return number_changes(_audit(spark, source_dir)).where(
         (F.col("source_tokens") > 0) | (F.col("kept") > 0) | (F.col("lost") > 0) | (F.col("added") > 0)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LINES_SQL = f"list_filter(string_split_regex(translated, '\\r\\n|\\r|\\n'), lambda l: regexp_matches(l, '{SQL_NON_WS}'))"
+
+_REGISTER_SQL = f"""CASE
+  WHEN {_LINES_SQL}[1] IS NULL THEN 'other'
+  WHEN ends_with(regexp_replace({_LINES_SQL}[1], '(?:{SQL_WS}|[.!?"''“”‘’])+$', ''), '니다')
+    OR ends_with(regexp_replace({_LINES_SQL}[1], '(?:{SQL_WS}|[.!?"''“”‘’])+$', ''), '요') THEN 'polite'
+  WHEN ends_with(regexp_replace({_LINES_SQL}[1], '(?:{SQL_WS}|[.!?"''“”‘’])+$', ''), '다') THEN 'plain'
+  ELSE 'other' END"""
+
+EXTRA_TEXT_SQL = f"""
+SELECT item_id, system, CAST(coalesce(len({_LINES_SQL}), 0) AS INTEGER) AS lines,
+  coalesce(contains(lower(translated), 'translation note'), false) AS has_marker,
+  coalesce(len({_LINES_SQL}), 0) > 1 OR coalesce(contains(lower(translated), 'translation note'), false) AS flagged
+FROM ({CURRENT_OUTPUTS_SQL})"""
+
+REGISTER_COUNTS_SQL = f"""
+SELECT system, register, count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY system) AS share
+FROM (SELECT system, {_REGISTER_SQL} AS register FROM ({CURRENT_OUTPUTS_SQL}))
+GROUP BY system, register"""

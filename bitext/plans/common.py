@@ -35,3 +35,30 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("split",)) -> None
 
 def read_partitioned(spark: SparkSession, path: str, schema, columns) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Building blocks for the DuckDB statements that state what some jobs
+# return; tests run them over the same tables and compare.
+
+SQL_WS = "[\\x{09}-\\x{0D}\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+SQL_NON_WS = "[^" + SQL_WS[1:]
+
+
+def sql_normalize(x: str) -> str:
+    """DuckDB form of ``normalize_text``."""
+    return f"trim(regexp_replace(replace(replace({x}, '“', '\"'), '”', '\"'), '{SQL_WS}+', ' ', 'g'), ' ')"
+
+
+def sql_blank(x: str) -> str:
+    return f"({x} IS NULL OR NOT regexp_matches({x}, '{SQL_NON_WS}'))"
+
+
+SQL_PREPARED_PAIRS = f"""
+SELECT split, sn, item_id, {sql_normalize('input')} AS input, {sql_normalize('output')} AS output
+FROM (
+  SELECT split, sn, CAST(NULL AS BIGINT) AS item_id, en AS input, ko AS output
+  FROM corpus_rows WHERE contains(domain, '의학')
+  UNION ALL
+  SELECT 'test', CAST(NULL AS VARCHAR), item_id, eng, kor FROM test_rows
+)"""

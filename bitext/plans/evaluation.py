@@ -20,7 +20,7 @@ from bitext.operators.bleu import MAX_N, corpus_score, finish_corpus_score, segm
 from bitext.operators.meteor import segment_scores
 from bitext.operators.topk import top_k_per_group
 from bitext.operators.upsert import upsert_hypotheses
-from bitext.plans.common import output_dir
+from bitext.plans.common import SQL_NON_WS, output_dir, sql_blank, sql_normalize
 from bitext.sources import store
 from bitext.sources.tables import HYPOTHESES, read_table
 
@@ -434,3 +434,78 @@ def attempt_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     hyps, tests = _inputs(spark, source_dir)
     stems, syns = _lexicons(spark, source_dir)
     return attempts(hyps, tests, stems, syns)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _sql_13a(x: str) -> str:
+    """DuckDB form of ``tokenize_13a``."""
+    s = f"replace(replace(replace({x}, '<skipped>', ''), '-' || chr(10), ''), chr(10), ' ')"
+    for old, new in (("&quot;", '"'), ("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">")):
+        s = f"replace({s}, '{old}', '{new}')"
+    s = f"(' ' || {s} || ' ')"
+    s = f"regexp_replace({s}, '([\\x{{20}}-\\x{{26}}\\x{{28}}-\\x{{2B}}\\x{{2F}}\\x{{3A}}-\\x{{40}}\\x{{5B}}-\\x{{60}}\\x{{7B}}-\\x{{7E}}])', ' \\1 ', 'g')"
+    s = f"regexp_replace({s}, '([^0-9])([.,])', '\\1 \\2 ', 'g')"
+    s = f"regexp_replace({s}, '([.,])([^0-9])', ' \\1 \\2', 'g')"
+    s = f"regexp_replace({s}, '([0-9])(-)', '\\1 \\2 ', 'g')"
+    return f"regexp_extract_all({s}, '{SQL_NON_WS}+')"
+
+
+TOKENS_13A_SQL = f"SELECT item_id, {_sql_13a('kor')} AS kor_tokens, {_sql_13a('eng')} AS eng_tokens FROM test_rows"
+
+CURRENT_OUTPUTS_SQL = """
+SELECT hyp_id, item_id, system, attempt, translated, generated_at FROM hypotheses
+QUALIFY row_number() OVER (PARTITION BY item_id, system ORDER BY attempt DESC, generated_at DESC, hyp_id DESC) = 1"""
+
+_SCORED_SQL = f"""
+SELECT c.item_id, c.system, {_sql_13a("coalesce(c.translated, '')")} AS p, {_sql_13a(sql_normalize('t.kor'))} AS r
+FROM ({CURRENT_OUTPUTS_SQL}) c JOIN test_rows t ON c.item_id = t.item_id
+WHERE t.kor IS NOT NULL"""
+
+SEGMENT_STATS_SQL = f"""
+WITH sc AS ({_SCORED_SQL}),
+ns AS (SELECT * FROM (VALUES (1), (2), (3), (4)) v(n)),
+pg AS (SELECT item_id, system, n, array_to_string(p[i:i + n - 1], ' ') AS gram, count(*) AS c
+       FROM sc, ns, LATERAL generate_series(1, len(p) - n + 1) g(i) GROUP BY ALL),
+rg AS (SELECT item_id, system, n, array_to_string(r[i:i + n - 1], ' ') AS gram, count(*) AS c
+       FROM sc, ns, LATERAL generate_series(1, len(r) - n + 1) g(i) GROUP BY ALL),
+m AS (SELECT pg.item_id, pg.system, pg.n, sum(least(pg.c, rg.c)) AS m FROM pg
+      JOIN rg ON pg.item_id = rg.item_id AND pg.system = rg.system AND pg.n = rg.n AND pg.gram = rg.gram
+      GROUP BY ALL)
+SELECT sc.item_id, sc.system, len(p)::BIGINT AS pred_len, len(r)::BIGINT AS ref_len,
+  coalesce(sum(m) FILTER (WHERE n = 1), 0)::BIGINT AS match_1, coalesce(sum(m) FILTER (WHERE n = 2), 0)::BIGINT AS match_2,
+  coalesce(sum(m) FILTER (WHERE n = 3), 0)::BIGINT AS match_3, coalesce(sum(m) FILTER (WHERE n = 4), 0)::BIGINT AS match_4,
+  greatest(len(p), 0)::BIGINT AS total_1, greatest(len(p) - 1, 0)::BIGINT AS total_2,
+  greatest(len(p) - 2, 0)::BIGINT AS total_3, greatest(len(p) - 3, 0)::BIGINT AS total_4
+FROM sc LEFT JOIN m ON sc.item_id = m.item_id AND sc.system = m.system
+GROUP BY sc.item_id, sc.system, p, r"""
+
+CORPUS_BLEU_SQL = f"""
+WITH s AS (SELECT system, sum(pred_len) AS c, sum(ref_len) AS r, count(*) AS pairs,
+             sum(match_1) AS m1, sum(match_2) AS m2, sum(match_3) AS m3, sum(match_4) AS m4,
+             sum(total_1) AS t1, sum(total_2) AS t2, sum(total_3) AS t3, sum(total_4) AS t4
+           FROM ({SEGMENT_STATS_SQL}) GROUP BY system),
+q AS (SELECT *, CASE WHEN t1 > 0 THEN m1 / t1 ELSE 0 END AS p1, CASE WHEN t2 > 0 THEN m2 / t2 ELSE 0 END AS p2,
+             CASE WHEN t3 > 0 THEN m3 / t3 ELSE 0 END AS p3, CASE WHEN t4 > 0 THEN m4 / t4 ELSE 0 END AS p4,
+             CASE WHEN c > r THEN 1.0 WHEN c > 0 THEN exp(1 - r / c) ELSE 0.0 END AS bp FROM s)
+SELECT system,
+  CASE WHEN m1 = 0 OR m2 = 0 OR m3 = 0 OR m4 = 0 OR c = 0 THEN 0.0
+       ELSE bp * exp((ln(p1) + ln(p2) + ln(p3) + ln(p4)) / 4) END AS bleu,
+  p1 AS precision_1, p2 AS precision_2, p3 AS precision_3, p4 AS precision_4, bp AS brevity_penalty,
+  CASE WHEN r > 0 THEN c / r END AS length_ratio, c::BIGINT AS translation_length, r::BIGINT AS reference_length,
+  pairs::BIGINT AS pairs
+FROM q"""
+
+COVERAGE_SQL = f"""
+WITH known AS (SELECT DISTINCT item_id FROM test_rows),
+h AS (SELECT hy.*, k.item_id IS NOT NULL AS known FROM hypotheses hy LEFT JOIN known k ON hy.item_id = k.item_id),
+cur AS (SELECT * FROM h WHERE known
+        QUALIFY row_number() OVER (PARTITION BY item_id, system ORDER BY attempt DESC, generated_at DESC, hyp_id DESC) = 1),
+per AS (SELECT system, count(*) AS covered, count(*) FILTER (WHERE {sql_blank('translated')}) AS empty_output,
+               count(*) FILTER (WHERE attempt > 1) AS retried FROM cur GROUP BY system),
+orph AS (SELECT system, count(*) FILTER (WHERE NOT known) AS orphan_rows FROM h GROUP BY system),
+items AS (SELECT count(*) AS items FROM test_rows)
+SELECT o.system, items, coalesce(covered, 0) AS covered, items - coalesce(covered, 0) AS missing,
+  coalesce(empty_output, 0) AS empty_output, coalesce(retried, 0) AS retried, orphan_rows
+FROM orph o LEFT JOIN per p ON o.system = p.system CROSS JOIN items"""

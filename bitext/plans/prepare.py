@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from bitext.functions.text import code_points, normalize_text, strip_quotes
 from bitext.operators.corpus import MEDICAL, domain_filter, normalize_columns, pair_projection, valid_pair
 from bitext.operators.upsert import upsert_corpus
-from bitext.plans.common import log, output_dir, read_partitioned, write_partitioned
+from bitext.plans.common import SQL_PREPARED_PAIRS, log, output_dir, read_partitioned, sql_normalize, write_partitioned
 from bitext.sources import store
 from bitext.sources.csv_io import PANDAS_NA_MARKERS
 from bitext.sources.tables import CORPUS_ROWS, PAIRS, read_table
@@ -289,3 +289,67 @@ def prepare_current_corpus(spark: SparkSession, source_dir: str, out_dir: str |
 
 def strip_quotes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quote_variants(_corpus(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DOMAIN_PAIRS_SQL = """
+SELECT split, sn, delivered_at, en AS input, ko AS output
+FROM corpus_rows WHERE contains(domain, '의학')"""
+
+TEST_PAIRS_SQL = "SELECT 'test' AS split, item_id, eng AS input, kor AS output FROM test_rows"
+
+PREPARED_PAIRS_SQL = SQL_PREPARED_PAIRS
+
+PREPARED_PAIRS_NAN_FILLED_SQL = f"""
+SELECT split, sn, item_id,
+  {sql_normalize("coalesce(input, 'nan')")} AS input, {sql_normalize("coalesce(output, 'nan')")} AS output
+FROM (
+  SELECT split, sn, CAST(NULL AS BIGINT) AS item_id, en AS input, ko AS output
+  FROM corpus_rows WHERE contains(domain, '의학')
+  UNION ALL
+  SELECT 'test', CAST(NULL AS VARCHAR), item_id, eng, kor FROM test_rows
+)"""
+
+CLEANSED_PAIRS_SQL = f"""
+SELECT * FROM ({SQL_PREPARED_PAIRS})
+WHERE input IS NOT NULL AND output IS NOT NULL AND length(input) > 10 AND length(output) > 10"""
+
+CLEANSING_COUNTS_SQL = f"""
+SELECT split, count(*) AS rows_in,
+  count(*) FILTER (WHERE input IS NULL OR output IS NULL) AS null_side,
+  count(*) FILTER (WHERE input IS NOT NULL AND output IS NOT NULL
+                   AND (length(input) <= 10 OR length(output) <= 10)) AS too_short,
+  count(*) FILTER (WHERE input IS NOT NULL AND output IS NOT NULL
+                   AND length(input) > 10 AND length(output) > 10) AS rows_out
+FROM ({SQL_PREPARED_PAIRS}) GROUP BY split"""
+
+_MARKERS_SQL = ", ".join("'" + m.replace("'", "''") + "'" for m in PANDAS_NA_MARKERS)
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT sn, delivered_at, split, domain, en_norm, ko_norm,
+  CASE WHEN en_norm IS NULL OR ko_norm IS NULL THEN 'null_side'
+       WHEN en_norm = '' OR ko_norm = '' THEN 'empty'
+       WHEN en_norm IN ({_MARKERS_SQL}) OR ko_norm IN ({_MARKERS_SQL}) THEN 'missing_marker'
+       WHEN length(en_norm) <= 10 OR length(ko_norm) <= 10 THEN 'too_short' END AS reason
+FROM (SELECT *, {sql_normalize('en')} AS en_norm, {sql_normalize('ko')} AS ko_norm FROM corpus_rows)"""
+
+LATEST_DELIVERIES_SQL = """
+SELECT sn, split, domain, doc_id, en, ko, delivered_at, file_name FROM corpus_rows
+QUALIFY row_number() OVER (PARTITION BY sn ORDER BY delivered_at DESC) = 1"""
+
+CURRENT_PAIRS_SQL = f"""
+SELECT split, sn, item_id, {sql_normalize('input')} AS input, {sql_normalize('output')} AS output
+FROM (
+  SELECT split, sn, CAST(NULL AS BIGINT) AS item_id, en AS input, ko AS output
+  FROM ({LATEST_DELIVERIES_SQL}) WHERE contains(domain, '의학')
+  UNION ALL
+  SELECT 'test', CAST(NULL AS VARCHAR), item_id, eng, kor FROM test_rows
+)"""
+
+QUOTE_VARIANTS_SQL = """
+SELECT sn, delivered_at, 'none' AS mode, en, ko FROM corpus_rows
+UNION ALL
+SELECT sn, delivered_at, 'enclosing', regexp_replace(en, '^"+|"+$', '', 'g'), regexp_replace(ko, '^"+|"+$', '', 'g') FROM corpus_rows
+UNION ALL
+SELECT sn, delivered_at, 'all', replace(en, '"', ''), replace(ko, '"', '') FROM corpus_rows"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bitext.functions.text import code_points
 from bitext.functions.tokens13a import lower_tokens, tokenize_13a
 from bitext.operators.corpus import MEDICAL
+from bitext.plans.common import SQL_PREPARED_PAIRS
 from bitext.plans.prepare import prepared
 from bitext.sources.tables import read_table
 
@@ -140,3 +141,45 @@ def train_test_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_vocab_size(spark: SparkSession, source_dir: str) -> DataFrame:
     return vocabulary(prepared(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PROFILE_SQL = """
+SELECT split, domain, count(*) AS rows, count(DISTINCT sn) AS distinct_sn,
+  count(*) FILTER (WHERE en IS NULL) AS en_null, count(*) FILTER (WHERE ko IS NULL) AS ko_null,
+  count(*) FILTER (WHERE en = '') AS en_empty, count(*) FILTER (WHERE ko = '') AS ko_empty,
+  avg(length(en)) AS mean_en_chars, avg(length(ko)) AS mean_ko_chars,
+  min(delivered_at) AS first_delivered, max(delivered_at) AS last_delivered
+FROM corpus_rows GROUP BY split, domain"""
+
+DELIVERIES_SQL = """
+WITH first_seen AS (SELECT sn, min(delivered_at) AS first FROM corpus_rows GROUP BY sn)
+SELECT c.file_name, count(*) AS rows,
+  count(DISTINCT struct_pack(sn := c.sn, split := c.split, domain := c.domain, doc_id := c.doc_id,
+                             en := c.en, ko := c.ko, delivered_at := c.delivered_at, file_name := c.file_name)) AS distinct_rows,
+  count(DISTINCT c.sn) AS distinct_sn,
+  count(*) FILTER (WHERE c.delivered_at > f.first) AS redelivered,
+  count(*) FILTER (WHERE contains(c.domain, '의학')) AS medical,
+  count(*) FILTER (WHERE c.en IS NULL OR c.ko IS NULL) AS null_side,
+  min(c.delivered_at) AS first_delivered, max(c.delivered_at) AS last_delivered
+FROM corpus_rows c LEFT JOIN first_seen f ON c.sn = f.sn
+GROUP BY c.file_name"""
+
+PAIR_OVERLAP_SQL = f"""
+WITH p AS (SELECT * FROM ({SQL_PREPARED_PAIRS})
+           WHERE split IN ('train', 'validation') AND input IS NOT NULL AND output IS NOT NULL),
+s AS (SELECT input, output, sn, count(*) FILTER (WHERE split = 'train') AS l,
+             count(*) FILTER (WHERE split = 'validation') AS r
+      FROM p GROUP BY input, output, sn)
+SELECT input, output, sum(l) AS train_rows, sum(r) AS validation_rows,
+  bool_or(sn IS NOT NULL AND l > 0 AND r > 0) AS shared_sn
+FROM s GROUP BY input, output HAVING sum(l) > 0 AND sum(r) > 0"""
+
+SOURCE_OVERLAP_SQL = f"""
+WITH p AS ({SQL_PREPARED_PAIRS}),
+c AS (SELECT * FROM p WHERE split IN ('train', 'validation') AND input IS NOT NULL AND input <> ''),
+t AS (SELECT item_id, input, output FROM p WHERE split = 'test' AND input IS NOT NULL AND input <> '')
+SELECT t.item_id, c.split, count(*) AS matches, count(DISTINCT c.sn) AS distinct_sn,
+  bool_or(coalesce(c.output = t.output, false)) AS same_pair
+FROM t JOIN c ON t.input = c.input GROUP BY t.item_id, c.split"""

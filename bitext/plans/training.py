@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from bitext.functions.prompts import DEFAULT_TAGS, PromptTags, training_prompt
 from bitext.operators.tokenize import ByteTokenizer, encode, pad_truncate, token_count
-from bitext.plans.common import output_dir, read_partitioned, write_partitioned
+from bitext.plans.common import SQL_PREPARED_PAIRS, output_dir, read_partitioned, write_partitioned
 from bitext.plans.prepare import current_pairs, prepared
 from bitext.sources import store
 from bitext.sources.tables import read_table
@@ -191,3 +191,27 @@ def refresh_training_set(
     pairs = current_pairs(read_table(spark, source_dir, "corpus_rows"), read_table(spark, source_dir, "test_rows"))
     store.write_next(refresh(stored, pairs, tokenizer, max_length), table)
     return store.read_current(spark, table, EXAMPLES)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_NL = "chr(10)"
+
+TRAINING_PROMPTS_SQL = f"""
+SELECT split, sn, item_id, input, output,
+  '<med_translation>' || {_NL} || '<en_to_ko>' || {_NL} || '<source_text> ' || input || ' </source_text>' || {_NL}
+  || '<target_text> ' || output || ' </target_text>' || {_NL} || '<end_translation>' AS prompt
+FROM ({SQL_PREPARED_PAIRS})"""
+
+TRUNCATION_SQL = f"""
+WITH p AS (
+  SELECT split, strlen(prompt) AS n,
+    strlen('<med_translation>' || {_NL} || '<en_to_ko>' || {_NL} || '<source_text> ' || input || ' </source_text>'
+           || {_NL} || '<target_text> ' || output || ' </target_text>') AS n_end,
+    strlen('<med_translation>' || {_NL} || '<en_to_ko>' || {_NL} || '<source_text> ' || input || ' </source_text>'
+           || {_NL} || '<target_text> ') AS n_start
+  FROM ({TRAINING_PROMPTS_SQL}) WHERE split IN ('train', 'validation') AND prompt IS NOT NULL)
+SELECT split, count(*) AS examples, count(*) FILTER (WHERE n > 128) AS truncated,
+  count(*) FILTER (WHERE n_end > 128) AS target_cut, count(*) FILTER (WHERE n_start >= 128) AS target_lost,
+  avg(n) AS mean_tokens, max(n)::BIGINT AS max_tokens
+FROM p GROUP BY split"""

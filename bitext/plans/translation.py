@@ -24,7 +24,7 @@ from bitext.functions.text import code_points, is_blank, normalize_text
 from bitext.operators.inference import DEFAULT_CONFIG, GenerationConfig, generate, row_seed, trim_ws
 from bitext.operators.tokenize import ByteTokenizer, completion_ids, decode
 from bitext.operators.upsert import upsert_hypotheses
-from bitext.plans.common import log, output_dir
+from bitext.plans.common import log, output_dir, sql_blank
 from bitext.plans.evaluation import evaluation, joined_outputs
 from bitext.sources import store
 from bitext.sources.tables import HYPOTHESES, NOTES, read_table
@@ -245,3 +245,15 @@ def note_chat_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inference_workload_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return workload(read_table(spark, source_dir, "notes"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+WORKLOAD_SQL = f"""
+WITH n AS (SELECT category, note_id, count(*) AS r, any_value(text) AS text FROM notes GROUP BY category, note_id)
+SELECT category, sum(r)::BIGINT AS rows, count(*) AS notes,
+  count(*) FILTER (WHERE {sql_blank('text')}) AS blank,
+  count(DISTINCT text) FILTER (WHERE NOT {sql_blank('text')}) AS distinct_texts,
+  coalesce(sum(length(text)) FILTER (WHERE NOT {sql_blank('text')}), 0)::BIGINT AS total_chars,
+  max(length(text)) FILTER (WHERE NOT {sql_blank('text')})::BIGINT AS max_chars
+FROM n GROUP BY category"""
