@@ -80,12 +80,11 @@ def _json_encoder(spec: JsonTokenizer):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tok = _worker_tokenizer(spec)
         for texts in batches:
-            mask = texts.notna()
-            out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-            if mask.any():
-                enc = tok.encode_batch(texts[mask].tolist(), add_special_tokens=spec.add_special_tokens)
-                out[mask] = [list(map(int, e.ids)) for e in enc]
-            yield out
+            values = texts.tolist()
+            present = [t for t in values if t is not None]
+            encoded = iter(tok.encode_batch(present, add_special_tokens=spec.add_special_tokens))
+            out = [None if t is None else list(map(int, next(encoded).ids)) for t in values]
+            yield pd.Series(out, index=texts.index, dtype=object)
 
     return encode
 
