@@ -20,7 +20,7 @@ from bitext.operators.corpus import MEDICAL, domain_filter, normalize_columns, p
 from bitext.operators.upsert import upsert_corpus
 from bitext.plans.common import SQL_PREPARED_PAIRS, log, output_dir, read_partitioned, sql_normalize, write_partitioned
 from bitext.sources import store
-from bitext.sources.csv_io import PANDAS_NA_MARKERS
+from bitext.sources.csv_io import PANDAS_NA_MARKERS, read_csv, write_csv
 from bitext.sources.tables import CORPUS_ROWS, PAIRS, read_table
 
 PAIR_COLUMNS = ["split", "sn", "item_id", "input", "output"]
@@ -287,6 +287,29 @@ def prepare_current_corpus(spark: SparkSession, source_dir: str, out_dir: str |
     return _write_pairs(spark, pairs, output_dir(spark, "prepare_current_corpus", source_dir, out_dir))
 
 
+CSV_PAIRS = T.StructType([T.StructField("input", T.StringType()), T.StructField("output", T.StringType())])
+
+
+def export_splits_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None, splits=SPLITS) -> DataFrame:
+    """Write prepared pairs as header CSV (``input,output``), one folder per
+    split under one folder, and read them back by header name.
+
+    Each split is written in parallel as part files that all carry the
+    header; pandas reads each part unchanged. An empty string and a null
+    both come back as null, since an empty field means missing.
+    """
+    path = output_dir(spark, "export_splits_csv", source_dir, out_dir)
+    write_csv(prepared(spark, source_dir).select("split", "input", "output"), path, partition_by=["split"])
+    back = None
+    for split in splits:
+        folder = os.path.join(path, f"split={split}")
+        if not store.exists(spark, folder):
+            continue
+        part = read_csv(spark, [folder], CSV_PAIRS).select(F.lit(split).alias("split"), "input", "output")
+        back = part if back is None else back.unionByName(part)
+    return back if back is not None else spark.createDataFrame([], "split string, input string, output string")
+
+
 def strip_quotes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quote_variants(_corpus(spark, source_dir))
 
@@ -347,6 +370,9 @@ FROM (
   SELECT 'test', CAST(NULL AS VARCHAR), item_id, eng, kor FROM test_rows
 )"""
 
+EXPORTED_PAIRS_SQL = f"""
+SELECT split, nullif(input, '') AS input, nullif(output, '') AS output FROM ({SQL_PREPARED_PAIRS})"""
+
 QUOTE_VARIANTS_SQL = """
 SELECT sn, delivered_at, 'none' AS mode, en, ko FROM corpus_rows
 UNION ALL

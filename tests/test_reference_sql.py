@@ -20,6 +20,7 @@ CASES = [
     (prepare.upsert_corpus_deliveries, prepare.LATEST_DELIVERIES_SQL),
     (prepare.prepare_current_corpus, prepare.CURRENT_PAIRS_SQL),
     (prepare.strip_quotes_job, prepare.QUOTE_VARIANTS_SQL),
+    (prepare.export_splits_csv, prepare.EXPORTED_PAIRS_SQL),
     (profile.corpus_profile, profile.PROFILE_SQL),
     (profile.delivery_report, profile.DELIVERIES_SQL),
     (profile.split_overlap, profile.PAIR_OVERLAP_SQL),
