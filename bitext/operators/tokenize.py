@@ -3,8 +3,9 @@
 Two tokenizers are supported:
 
 - ``ByteTokenizer``: ids are the UTF-8 bytes of the text (0-255), with
-  end-of-sequence id 256 and no pad token. Encoding, padding and decoding
-  are built-in expressions, so they stay in the JVM.
+  end-of-sequence id 256 and no pad token. Encoding is a vectorised Arrow
+  UDF that views each batch's UTF-8 buffer as a list of ids without a
+  per-row loop; padding and decoding are built-in expressions.
 - ``JsonTokenizer``: any tokenizer saved in the ``tokenizers`` JSON format.
   It runs in an Arrow-batched iterator UDF that loads the file once per
   Python worker and encodes a whole batch per call.
@@ -15,7 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,9 +73,24 @@ def _worker_tokenizer(spec: JsonTokenizer):
     return _LOADED[key]
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _utf8_ids(texts: pa.Array) -> pa.Array:
+    """A batch of strings as lists of their UTF-8 byte values.
+
+    The binary view shares the string buffer: its offsets become the list
+    offsets and its bytes, widened to int64, the list values.
+    """
+    b = pc.cast(texts, pa.large_binary())
+    offsets = np.frombuffer(b.buffers()[1], dtype=np.int64)[b.offset : b.offset + len(b) + 1]
+    buf = b.buffers()[2]
+    data = np.frombuffer(buf, dtype=np.uint8) if buf is not None else np.empty(0, np.uint8)
+    values = pa.array(data[offsets[0] : offsets[-1]].astype(np.int64))
+    return pa.LargeListArray.from_arrays(pa.array(offsets - offsets[0]), values, mask=b.is_null())
+
+
 def _byte_ids(c: Column) -> Column:
-    pairs = F.regexp_extract_all(F.hex(F.encode(c, "UTF-8")), F.lit("(..)"), 1)
-    return F.transform(pairs, lambda h: F.conv(h, 16, 10).cast("bigint"))
+    ship_by_value("bitext")
+    return _utf8_ids(c)
 
 
 def _json_encoder(spec: JsonTokenizer):
