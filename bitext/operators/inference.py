@@ -87,8 +87,10 @@ def generate(
     key_type = dict(rows.dtypes)[key]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _worker_model(factory)
+        model = None
         for pdf in batches:
+            if len(pdf) and model is None:
+                model = _worker_model(factory)
             for start in range(0, len(pdf), batch_size):
                 chunk = pdf.iloc[start : start + batch_size]
                 replies = model(chunk[prompt].tolist(), [int(s) for s in chunk[seed]], config)

@@ -32,6 +32,14 @@ from bitext.sources.workspace import fresh_dir
 
 REPLIES = T.StructType([T.StructField("note_id", T.LongType()), T.StructField("translated", T.StringType())])
 NOTE_OUTPUT = T.StructType(NOTES.fields + [T.StructField("translated", T.StringType())])
+TODO = T.StructType(
+    [
+        T.StructField("note_id", T.LongType()),
+        T.StructField("prompt", T.StringType()),
+        T.StructField("seed", T.LongType()),
+        T.StructField("batch", T.IntegerType()),
+    ]
+)
 
 
 # ---------------------------------------------------------------- frames
@@ -106,7 +114,12 @@ def translate_notes_into(
     todo = note_prompts(todo, instructions, template).select(
         "note_id", "prompt", row_seed(seed, "note_id").alias("seed"), _batch_of("note_id", batches).alias("batch")
     )
+    # The notes still to translate are written once, partitioned by batch,
+    # so each batch job reads only its own partition.
     run = uuid.uuid4().hex[:12]
+    staged = f"{replies_table}_todo/run={run}"
+    todo.write.partitionBy("batch").parquet(staged)
+    todo = spark.read.schema(TODO).parquet(staged)
     committed = 0
     for b in range(batches):
         if stop_after is not None and committed >= stop_after:
