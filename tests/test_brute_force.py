@@ -193,3 +193,33 @@ def test_attempt_consistency(spark, sf, tables):
     for s, d in want.items():
         assert (got[s].retried_items, got[s].changed) == (d["n"], d["changed"])
         assert got[s].mean_abs_delta == pytest.approx(np.mean(d["deltas"]), abs=1e-9)
+
+
+def test_length_buckets_and_leaderboard(spark, sf):
+    stats = {(r.item_id, r.system): r for r in evaluation.bleu_segment_stats(spark, sf).collect()}
+    scores = {(r.item_id, r.system): r.score for r in evaluation.meteor_segment_scores(spark, sf).collect()}
+
+    def bucket(n):
+        return "01-10" if n <= 10 else "11-20" if n <= 20 else "21-40" if n <= 40 else "41+"
+
+    groups = {}
+    for key, r in stats.items():
+        groups.setdefault((key[1], bucket(r.ref_len)), []).append(key)
+    got = {(r.system, r.bucket): r for r in evaluation.scores_by_length_bucket(spark, sf).collect()}
+    assert got.keys() == groups.keys()
+    for g, keys in groups.items():
+        assert got[g].pairs == len(keys)
+        assert got[g].bleu == pytest.approx(brute.corpus_bleu([stats[k] for k in keys]), abs=1e-9)
+        assert got[g].meteor == pytest.approx(np.mean([scores[k] for k in keys]), abs=1e-9)
+
+    per_system = {}
+    for (i, s), r in stats.items():
+        per_system.setdefault(s, []).append((i, s))
+    want = sorted(
+        ((-brute.corpus_bleu([stats[k] for k in keys]), -np.mean([scores[k] for k in keys]), s) for s, keys in per_system.items())
+    )
+    board = sorted(evaluation.system_leaderboard(spark, sf).collect(), key=lambda r: r["rank"])
+    assert [r.system for r in board] == [s for _, _, s in want]
+    assert [r["rank"] for r in board] == list(range(1, len(board) + 1))
+    for r, (b, m, _) in zip(board, want):
+        assert r.bleu_points == pytest.approx(-100 * b, abs=1e-7) and r.meteor_points == pytest.approx(-100 * m, abs=1e-7)
