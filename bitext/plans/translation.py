@@ -129,6 +129,7 @@ def translate_notes_into(
         out = replies.select("note_id", trim_ws("reply").alias("translated"))
         out.write.mode("errorifexists").parquet(store.batch_path(replies_table, f"{b:05d}-{run}"))
         committed += 1
+    store.remove_own(spark, staged)
     log.info("translation committed %d batches into %s", committed, replies_table)
     return committed
 

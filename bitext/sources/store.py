@@ -4,10 +4,11 @@ Each version of a table is a complete Parquet dataset in a folder named
 ``v=<n>.<write id>``; each batch of an appended table is a folder named
 ``batch=<name>.<write id>``. A folder counts only once Spark's output
 committer has written its ``_SUCCESS`` marker, so a job that dies halfway
-leaves nothing visible. Writers never overwrite or delete: a merge reads
-version ``n`` and writes version ``n + 1`` into a new folder, and a retry of
-a stopped write goes to a new folder too, while readers skip the folder the
-stopped write left behind.
+leaves nothing visible. Writers never overwrite or delete table folders: a
+merge reads version ``n`` and writes version ``n + 1`` into a new folder,
+and a retry of a stopped write goes to a new folder too, while readers skip
+the folder the stopped write left behind. Only a staging folder that a run
+created for itself is removed, by that run.
 """
 
 from __future__ import annotations
@@ -32,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run created itself (staging only)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
