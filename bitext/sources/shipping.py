@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import importlib.metadata
 import sys
+import types
+from collections.abc import Callable, Hashable
 
 from pyspark import cloudpickle
 
@@ -28,3 +30,17 @@ def ship_by_value(*module_names: str) -> None:
         if not installed:
             cloudpickle.register_pickle_by_value(sys.modules[name])
         _DONE.add(name)
+
+
+def worker_state(key: Hashable, make: Callable[[], object]) -> object:
+    """The value ``make()`` gave for ``key`` in this Python worker process.
+
+    Functions pickled by value bring fresh module globals with every task, so
+    a plain module-level cache starts empty each time. This store hangs on
+    the interpreter and lives as long as the worker. Keys must name the
+    content (a digest, a path), never an object's address.
+    """
+    store = sys.modules.setdefault("_bitext_worker_state", types.ModuleType("_bitext_worker_state")).__dict__
+    if key not in store:
+        store[key] = make()
+    return store[key]
