@@ -333,9 +333,16 @@ def covered(size: int, found: list[dict]) -> np.ndarray:
     return np.cumsum(edge)[:-1] > 0
 
 
-def remove_passages(docs: DataFrame) -> DataFrame:
+def whole_characters(text: bytes, gone: np.ndarray) -> np.ndarray:
+    """``gone`` without the bytes of characters that would go only in part."""
+    start = np.flatnonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+    return np.repeat(np.logical_and.reduceat(gone, start), np.diff(np.append(start, len(text))))
+
+
+def remove_passages(docs: DataFrame, characters: bool = False) -> DataFrame:
     """``docs`` (id, text and others) with ``kept`` bytes instead of the text,
-    and n_bytes, n_removed and n_spans."""
+    and n_bytes, n_removed and n_spans. With ``characters``, a character that
+    a passage cuts through stays whole, so what is kept is valid UTF-8."""
     ship_by_value("bitext")
     others = [c for c in docs.columns if c != "text"]
     docs = docs.withColumn("text", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
@@ -350,6 +357,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
                     counts.append((len(text), 0, 0))
                     continue
                 gone = covered(len(text), found)
+                gone = whole_characters(text, gone) if characters else gone
                 kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
                 counts.append((len(text), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())))
             numbers = [pa.array(c, pa.int64()) for c in zip(*counts)]
