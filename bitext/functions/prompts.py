@@ -64,11 +64,6 @@ def training_prompt(source: Column | str, target: Column | str, tags: PromptTags
     )
 
 
-def target_prefix_lengths(tags: PromptTags = DEFAULT_TAGS) -> tuple[str, str]:
-    """Literal text around the target, used to measure where a cut falls."""
-    return f" {tags.source_close}\n{tags.target_open} ", f" {tags.target_close}"
-
-
 def chat_messages(
     text: Column | str,
     instructions: str = DEFAULT_INSTRUCTIONS,

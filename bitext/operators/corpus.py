@@ -49,10 +49,6 @@ def valid_pair(min_exclusive: int = 10, columns=("input", "output")) -> Column:
     return cond
 
 
-def drop_missing(df: DataFrame, columns=("input", "output")) -> DataFrame:
-    return df.na.drop("any", subset=list(columns))
-
-
 def length_filter(df: DataFrame, min_exclusive: int = 10, max_inclusive: int | None = None, columns=("input", "output")) -> DataFrame:
     cond = valid_pair(min_exclusive, columns)
     if max_inclusive is not None:

@@ -2,8 +2,9 @@
 
 The model is a picklable factory: calling it on a worker returns
 ``generate(prompts, seeds, config) -> list[str]``. The factory runs once per
-Python worker and the model is reused across tasks. Rows reach the model in
-Arrow batches through ``mapInPandas``, and the caller chooses the partition
+Python worker: the worker keeps the model between tasks until another one,
+told apart by its pickled content, is asked for. Rows reach the model in
+Arrow batches, and the caller chooses the partition
 count (parallel model replicas) and the batch size.
 
 A retried task would generate again, so callers must write the replies
@@ -14,15 +15,18 @@ batching, partitioning or which attempt produced it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field
 
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bitext.functions.text import WS_CLASS
-from bitext.sources.shipping import ship_by_value
+from bitext.sources.shipping import ship_by_value, worker_state
 
 
 @dataclass(frozen=True)
@@ -43,15 +47,14 @@ class GenerationConfig:
 
 DEFAULT_CONFIG = GenerationConfig()
 
-# Models built in this Python worker, by the factory's description.
-_MODELS: dict[str, Callable] = {}
 
-
-def _worker_model(factory) -> Callable:
-    key = f"{type(factory).__module__}.{type(factory).__qualname__}:{factory!r}"
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
+def _worker_model(factory, content: str) -> Callable:
+    """The worker's model, built anew only when the factory's content changed."""
+    held = worker_state("model", dict)
+    if held.get("content") != content:
+        held.clear()  # frees the old model before the new one is loaded
+        held.update(model=factory(), content=content)
+    return held["model"]
 
 
 def row_seed(job_seed: int, key: Column | str) -> Column:
@@ -67,7 +70,7 @@ def trim_ws(c: Column | str) -> Column:
 
 def generate(
     df: DataFrame,
-    key: str,
+    key: str | None,
     prompt: str,
     seed: str,
     factory,
@@ -75,27 +78,30 @@ def generate(
     batch_size: int = 16,
     partitions: int | None = None,
 ) -> DataFrame:
-    """``key, reply`` for every row of ``df`` (one model call per row).
+    """``df`` with a ``reply`` for every row that has a prompt (one model call
+    per row); the other columns pass through.
 
-    A model that returns a different number of replies than prompts fails
-    the task.
+    Model calls dwarf a shuffle, so rows are dealt over all cores, or over
+    ``partitions``: by ``key``, or evenly without one. A model that returns a
+    different number of replies than prompts fails the task.
     """
     ship_by_value("bitext", type(factory).__module__.split(".")[0])
-    rows = df.select(key, prompt, seed)
-    if partitions:
-        rows = rows.repartition(partitions, key)
-    key_type = dict(rows.dtypes)[key]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = None
-        for pdf in batches:
-            if len(pdf) and model is None:
-                model = _worker_model(factory)
-            for start in range(0, len(pdf), batch_size):
-                chunk = pdf.iloc[start : start + batch_size]
-                replies = model(chunk[prompt].tolist(), [int(s) for s in chunk[seed]], config)
-                if len(replies) != len(chunk):
-                    raise ValueError(f"model returned {len(replies)} replies for {len(chunk)} prompts")
-                yield pd.DataFrame({key: chunk[key].to_numpy(), "reply": list(replies)})
-
-    return rows.mapInPandas(run, schema=f"{key} {key_type}, reply string")
+    content = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+    rows = df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism, *([key] if key else []))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), batch_size):
+                chunk = batch.slice(start, batch_size)
+                prompts, seeds = chunk.column(prompt).to_pylist(), chunk.column(seed).to_pylist()
+                asked = [i for i, p in enumerate(prompts) if p is not None]
+                replies: list[str | None] = [None] * len(chunk)
+                if asked:
+                    found = _worker_model(factory, content)([prompts[i] for i in asked], [seeds[i] for i in asked], config)
+                    if len(found) != len(asked):
+                        raise ValueError(f"model returned {len(found)} replies for {len(asked)} prompts")
+                    for i, reply in zip(asked, found):
+                        replies[i] = reply
+                yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(replies, pa.string())], names=[*chunk.schema.names, "reply"])
+
+    return rows.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField("reply", T.StringType())]))

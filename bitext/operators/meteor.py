@@ -26,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bitext.operators.joins import broadcast_if_small
 
 ALPHA, BETA, GAMMA = 0.9, 3.0, 0.5
 
@@ -99,7 +98,6 @@ def segment_scores(
     synonyms: DataFrame | None = None,
     prediction_tokens: str = "pred_tokens",
     reference_tokens: str = "ref_tokens",
-    lexicon_broadcast_rows: int = 5_000_000,
 ) -> DataFrame:
     """One row per key: ``pred_len, ref_len, matches, chunks, precision,
     recall, fmean, score``. Tokens should already be lower-cased.
@@ -125,7 +123,7 @@ def segment_scores(
 
     # Stage 2: equal stems; a token missing from the lexicon is its own stem.
     if stems is not None:
-        lex = broadcast_if_small(stem_table(stems), lexicon_broadcast_rows)
+        lex = stem_table(stems)
         tokens = tokens.join(lex, tokens["tok"] == lex["word"], "left").drop("word")
         tokens = tokens.withColumn("stem", F.coalesce("stem", "tok"))
         tokens = _pair_stage(tokens, keys, "stem").drop("stem")
@@ -133,7 +131,7 @@ def segment_scores(
     # Stage 3 input: free prediction tokens with synonyms, free references.
     free = F.col("partner").isNull()
     if synonyms is not None:
-        syn = broadcast_if_small(synonym_table(synonyms), lexicon_broadcast_rows)
+        syn = synonym_table(synonyms)
         tokens = tokens.join(syn, tokens["tok"] == syn["word"], "left").drop("word")
     else:
         tokens = tokens.withColumn("syns", F.lit(None).cast("array<string>"))

@@ -13,6 +13,7 @@ Two tokenizers are supported:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bitext.sources.shipping import ship_by_value
+from bitext.sources.shipping import ship_by_value, worker_state
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,10 @@ class JsonTokenizer:
         raise ValueError("tokenizer has neither a pad nor an end-of-sequence token")
 
 
-# Tokenizers loaded in this Python worker, by file.
-_LOADED: dict[tuple, object] = {}
-
-
 def _worker_tokenizer(spec: JsonTokenizer):
-    key = (spec.path,)
-    if key not in _LOADED:
-        _LOADED[key] = spec.load()
-    return _LOADED[key]
+    """Loaded once per worker, and again when the file has changed."""
+    file = os.stat(spec.path)
+    return worker_state(("tokenizer", spec.path, file.st_size, file.st_mtime_ns), spec.load)
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -160,11 +156,21 @@ def completion_ids(ids: Column | str, prompt_len: Column | str, terminators=(256
     return F.filter(kept, lambda x: x < special_from)
 
 
+@F.arrow_udf(T.StringType())
+def _utf8_text(ids: pa.Array) -> pa.Array:
+    """Lists of byte values as text, straight from the lists' value buffer."""
+    data = ids.flatten().to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)).tolist()
+    known = ids.is_valid().to_pylist()
+    return pa.array(
+        [data[a:b].decode("utf-8", "replace") if k else None for a, b, k in zip([0, *ends], ends, known)], pa.string()
+    )
+
+
 def decode_bytes(ids: Column | str) -> Column:
-    """UTF-8 text of byte ids (invalid sequences become U+FFFD)."""
-    ids = F.col(ids) if isinstance(ids, str) else ids
-    hexed = F.array_join(F.transform(ids, lambda x: F.lpad(F.hex(x), 2, "0")), "")
-    return F.decode(F.unhex(hexed), "UTF-8")
+    """UTF-8 text of byte ids; a sequence cut short becomes U+FFFD."""
+    ship_by_value("bitext")
+    return _utf8_text(F.col(ids) if isinstance(ids, str) else ids)
 
 
 def _json_decoder(spec: JsonTokenizer):

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from bitext.functions.numbers import DEFAULT_UNITS, number_tokens
 from bitext.functions.register import LINE_BREAK, register_label
-from bitext.functions.text import NON_WS_CLASS, is_blank
+from bitext.functions.text import NON_WS_CLASS, code_points, is_blank, normalize_text
 from bitext.functions.tokens13a import lower_tokens
 from bitext.operators.bleu import ngrams
 from bitext.operators.topk import top_k_per_group
 from bitext.operators.upsert import upsert_hypotheses
-from bitext.plans.common import SQL_NON_WS, SQL_WS
+from bitext.plans.common import SQL_NON_WS, SQL_WS, output_dir
 from bitext.plans.evaluation import CURRENT_OUTPUTS_SQL, joined_outputs, scored_set
 from bitext.sources.tables import read_table
 
@@ -199,6 +199,36 @@ def number_changes_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+TOO_SHORT, TOO_LONG = 0.25, 1.0
+
+
+def reply_lengths(notes: DataFrame, replies: DataFrame) -> DataFrame:
+    """note_id, category and ratio (reply length to note length, null without a
+    reply) of every note with text."""
+    one_note = notes.where(~is_blank("text")).dropDuplicates(["note_id"])
+    one_reply = replies.dropDuplicates(["note_id"]).select("note_id", code_points(normalize_text("translated")).alias("reply"))
+    ratio = F.col("reply") / code_points(normalize_text("text"))
+    return one_note.join(one_reply, "note_id", "left").select("note_id", "category", ratio.alias("ratio"))
+
+
+def note_reply_length_audit(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, too_short: float = TOO_SHORT, too_long: float = TOO_LONG
+) -> DataFrame:
+    """Write the replies that are much shorter or longer than their note, and
+    count them per category."""
+    lengths = reply_lengths(read_table(spark, source_dir, "notes"), read_table(spark, source_dir, "note_replies"))
+    short, long = F.col("ratio") < too_short, F.col("ratio") > too_long
+    path = output_dir(spark, "note_reply_length_audit", source_dir, out_dir)
+    lengths.where(short | long).select("note_id", "ratio", F.when(short, "short").otherwise("long").alias("fault")).write.mode("overwrite").parquet(path)
+    return lengths.groupBy("category").agg(
+        F.count(F.lit(1)).alias("notes"),
+        F.count_if(F.col("ratio").isNull()).alias("unanswered"),
+        F.count_if(short).alias("too_short"),
+        F.count_if(long).alias("too_long"),
+        F.avg("ratio").alias("mean_ratio"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _LINES_SQL = f"list_filter(string_split_regex(translated, '\\r\\n|\\r|\\n'), lambda l: regexp_matches(l, '{SQL_NON_WS}'))"

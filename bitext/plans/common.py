@@ -16,8 +16,9 @@ log = logging.getLogger("bitext")
 
 def source_scope(source_dir: str) -> str:
     """Short stable name for a source folder, so tables built from different
-    sources never merge into each other."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    sources never merge into each other. A URI names its folder from anywhere."""
+    name = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:12]
 
 
 def output_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:

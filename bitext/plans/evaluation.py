@@ -11,10 +11,10 @@ the end combine on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bitext.functions.text import is_blank, normalize_text
+from bitext.functions.text import WS_CLASS, is_blank, normalize_text
 from bitext.functions.tokens13a import lower_tokens, tokenize_13a
 from bitext.operators.bleu import MAX_N, corpus_score, finish_corpus_score, segment_stats
 from bitext.operators.meteor import segment_scores
@@ -339,10 +339,70 @@ def _joined(spark, source_dir):
 def upsert_hypotheses_job(spark: SparkSession, source_dir: str, table_dir: str | None = None, outputs: DataFrame | None = None) -> DataFrame:
     """Merge outputs into the current-outputs table by (item_id, system)."""
     table = output_dir(spark, "current_outputs", source_dir, table_dir)
-    current = store.read_current(spark, table, HYPOTHESES)
     new_rows = outputs if outputs is not None else read_table(spark, source_dir, "hypotheses")
-    store.write_next(upsert_hypotheses(new_rows, current), table)
-    return store.read_current(spark, table, HYPOTHESES)
+    return store.merge_into(new_rows, table, HYPOTHESES, upsert_hypotheses)
+
+
+def evaluate_results_table(
+    results: DataFrame,
+    stems: DataFrame | None = None,
+    synonyms: DataFrame | None = None,
+    translated: str = "translated",
+    reference: str = "output",
+) -> DataFrame:
+    """BLEU and METEOR of one flat table of outputs and references, as it
+    stands: every row counts, a null output is empty text, and rows without a
+    reference are left out and counted."""
+    rows = results.select(
+        F.monotonically_increasing_id().alias("row"), F.lit("all").alias("system"), F.col(translated).alias("p"), F.col(reference).alias("r")
+    )
+    scored = rows.where("r is not null").select(
+        "row", "system", tokenize_13a(F.coalesce("p", F.lit(""))).alias("pred_tokens"), tokenize_13a("r").alias("ref_tokens")
+    )
+    keys = ["row", "system"]
+    bleu = corpus_score(bleu_stats(scored, keys)).select("system", "bleu")
+    meteor = meteor_by_system(meteor_scores(scored, stems, synonyms, keys))
+    nulls = rows.agg(F.count_if(F.col("r").isNull()).alias("null_references"))
+    out = nulls.withColumn("system", F.lit("all")).join(bleu, "system", "left").join(meteor, "system", "left")
+    return out.select("bleu", "meteor", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), "null_references")
+
+
+CHRF_N = 6
+
+
+def chrf(scored: DataFrame) -> DataFrame:
+    """Character n-gram F-score per system of rows with ``translated`` and
+    ``reference``. White space does not count; recall weighs twice as much."""
+
+    def characters(c: Column) -> Column:
+        text = F.regexp_replace(c, WS_CLASS, "")
+        return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ""))
+
+    rows = scored.select(
+        *KEYS, characters(F.coalesce("translated", F.lit(""))).alias("pred_tokens"), characters(F.col("reference")).alias("ref_tokens")
+    )
+    stats = segment_stats(rows, KEYS, max_n=CHRF_N)
+    orders = range(1, CHRF_N + 1)
+    sums = stats.groupBy("system").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        *[F.sum(f"match_{n}").alias(f"m{n}") for n in orders],
+        *[F.sum(f"total_{n}").alias(f"p{n}") for n in orders],
+        *[F.sum(F.greatest(F.col("ref_len") - (n - 1), F.lit(0))).alias(f"r{n}") for n in orders],
+    )
+
+    def mean(side: str) -> Column:
+        ratios = F.array(*[F.when((F.col(f"p{n}") > 0) & (F.col(f"r{n}") > 0), F.col(f"m{n}") / F.col(f"{side}{n}")) for n in orders])
+        known = F.filter(ratios, lambda x: x.isNotNull())
+        return F.coalesce(F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, x: a + x), F.size(known)), F.lit(0.0))
+
+    p, r = F.col("precision"), F.col("recall")
+    return sums.withColumns({"precision": mean("p"), "recall": mean("r")}).select(
+        "system", F.coalesce(F.try_divide(5 * p * r, 4 * p + r), F.lit(0.0)).alias("chrf"), "precision", "recall", "pairs"
+    )
+
+
+def chrf_by_system(spark: SparkSession, source_dir: str) -> DataFrame:
+    return chrf(scored_set(_joined(spark, source_dir)))
 
 
 def tokenize_13a_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,11 +431,11 @@ def corpus_meteor(spark: SparkSession, source_dir: str) -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
     joined = _joined(spark, source_dir)
     met = meteor_by_system(meteor_scores(scored_set(joined), stems, syns))
-    out = null_reference_counts(joined).join(met, "system", "left")
+    out = null_reference_counts(joined).join(met, "system")  # a system without a scored item has no score
     return out.select(
         "system",
         "meteor",
-        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+        F.col("pairs").cast("bigint"),
         F.col("null_references").cast("bigint"),
     )
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +25,6 @@ from bitext.sources.csv_io import PANDAS_NA_MARKERS, read_csv, write_csv
 from bitext.sources.tables import CORPUS_ROWS, PAIRS, read_table
 
 PAIR_COLUMNS = ["split", "sn", "item_id", "input", "output"]
-SPLITS = ("train", "validation", "test")
 
 DOMAIN_PAIRS = T.StructType(
     [
@@ -216,21 +216,18 @@ def prepared(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleanse_pairs(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pairs that survive cleansing and report the count per split.
 
-    The counts are gathered with an ``Observation`` during the write, so they
-    cost no extra pass; they are logged and saved beside the output as JSON.
+    The counts come from the written files' footers; they are logged and saved
+    beside the output as JSON.
     """
     path = output_dir(spark, "cleanse_pairs", source_dir, out_dir)
-    obs = Observation("cleanse_pairs")
-    kept = cleanse(prepared(spark, source_dir)).observe(
-        obs, *[F.count_if(F.col("split") == s).alias(s) for s in SPLITS]
-    )
-    write_partitioned(kept, path)
-    counts = obs.get
+    write_partitioned(cleanse(prepared(spark, source_dir)), path)
+    written = read_partitioned(spark, path, PAIRS, PAIR_COLUMNS)
+    counts = {r["split"]: r["count"] for r in written.groupBy("split").count().collect()}
     log.info("cleanse_pairs surviving rows: %s", counts)
     spark.createDataFrame([(json.dumps(counts),)], "report string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path + "_report")
     )
-    return read_partitioned(spark, path, PAIRS, PAIR_COLUMNS)
+    return written
 
 
 def cleansing_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -269,16 +266,14 @@ def quarantine_invalid_pairs(spark: SparkSession, source_dir: str, out_dir: str
 def upsert_corpus_deliveries(
     spark: SparkSession, source_dir: str, snapshot_dir: str | None = None, deliveries: DataFrame | None = None
 ) -> DataFrame:
-    """Merge deliveries into the versioned snapshot and return the new one.
+    """Merge deliveries into the snapshot table and return the snapshot.
 
-    The merge reads the current version and writes the next; replaying a
-    delivery gives an identical snapshot.
+    A delivery writes only its own rows; replaying one gives an identical
+    snapshot.
     """
     table = output_dir(spark, "corpus_snapshot", source_dir, snapshot_dir)
-    current = store.read_current(spark, table, CORPUS_ROWS)
     new_rows = deliveries if deliveries is not None else _corpus(spark, source_dir)
-    store.write_next(upsert_corpus(new_rows, current), table)
-    return store.read_current(spark, table, CORPUS_ROWS)
+    return store.merge_into(new_rows, table, CORPUS_ROWS, upsert_corpus)
 
 
 def prepare_current_corpus(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -290,7 +285,7 @@ def prepare_current_corpus(spark: SparkSession, source_dir: str, out_dir: str |
 CSV_PAIRS = T.StructType([T.StructField("input", T.StringType()), T.StructField("output", T.StringType())])
 
 
-def export_splits_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None, splits=SPLITS) -> DataFrame:
+def export_splits_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write prepared pairs as header CSV (``input,output``), one folder per
     split under one folder, and read them back by header name.
 
@@ -301,11 +296,12 @@ def export_splits_csv(spark: SparkSession, source_dir: str, out_dir: str | None
     path = output_dir(spark, "export_splits_csv", source_dir, out_dir)
     write_csv(prepared(spark, source_dir).select("split", "input", "output"), path, partition_by=["split"])
     back = None
-    for split in splits:
-        folder = os.path.join(path, f"split={split}")
-        if not store.exists(spark, folder):
+    for name in store.list_children(spark, path):
+        if not name.startswith("split="):
             continue
-        part = read_csv(spark, [folder], CSV_PAIRS).select(F.lit(split).alias("split"), "input", "output")
+        split = unquote(name.removeprefix("split="))
+        value = F.lit(None if split == "__HIVE_DEFAULT_PARTITION__" else split).cast("string")
+        part = read_csv(spark, [os.path.join(path, name)], CSV_PAIRS).select(value.alias("split"), "input", "output")
         back = part if back is None else back.unionByName(part)
     return back if back is not None else spark.createDataFrame([], "split string, input string, output string")
 

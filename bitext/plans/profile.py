@@ -44,10 +44,10 @@ def deliveries(corpus: DataFrame, label: str = MEDICAL) -> DataFrame:
     """
     first_seen = corpus.groupBy("sn").agg(F.min("delivered_at").alias("_first"))
     rows = corpus.join(first_seen, "sn", "left")
-    whole_row = F.struct(*[F.col(c) for c in corpus.columns])
+    version = F.struct("sn", "delivered_at")  # rows equal in both are copies
     return rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(whole_row).alias("distinct_rows"),
+        F.countDistinct(version).alias("distinct_rows"),
         F.countDistinct("sn").alias("distinct_sn"),
         F.count_if(F.col("delivered_at") > F.col("_first")).alias("redelivered"),
         F.count_if(F.coalesce(F.col("domain").contains(label), F.lit(False))).alias("medical"),
@@ -89,6 +89,7 @@ def source_overlap(pairs: DataFrame) -> DataFrame:
     usable = F.col("input").isNotNull() & (F.col("input") != "")
     corpus = pairs.where(F.col("split").isin("train", "validation") & usable)
     tests = pairs.where((F.col("split") == "test") & usable).select("item_id", "input", "output")
+    corpus = corpus.join(tests.select("input"), "input", "left_semi")
     per_input = corpus.groupBy("split", "input").agg(
         F.count(F.lit(1)).alias("matches"), F.countDistinct("sn").alias("distinct_sn")
     )

@@ -1,9 +1,8 @@
 """Fine-tuning inputs: tagged prompts, token ids, fixed-length examples, and
 reports that help choose the length limit.
 
-The plan is narrow (scan, project, encode, pad, write): no shuffle. With the
-byte tokenizer every step is a built-in expression; a JSON tokenizer adds
-one Arrow-batched Python stage.
+The plan is narrow (scan, project, encode, pad, write): no shuffle. Encoding is
+one Arrow-batched Python stage; all else is built-in expressions.
 """
 
 from __future__ import annotations
@@ -138,12 +137,15 @@ def length_quantiles(examples: DataFrame, quantiles=(0.5, 0.9, 0.95, 0.99), accu
 def refresh(stored: DataFrame, pairs: DataFrame, tokenizer=ByteTokenizer(), max_length: int = MAX_LENGTH, tags: PromptTags = DEFAULT_TAGS) -> DataFrame:
     """New training table from the stored one and the current pairs.
 
-    Stored rows whose (split, sn, prompt) is unchanged are kept as stored;
-    only new or changed sn are encoded; sn that no longer qualify vanish.
+    One stored row per sn is kept if its split, prompt and length are what is
+    asked for; only new or changed sn are encoded; sn that no longer qualify
+    vanish. Use a new table for another tokenizer.
     """
     wanted = prompt_rows(pairs, tags).select("split", "sn", "prompt")
-    kept = stored.join(wanted, ["split", "sn", "prompt"], "left_semi")
-    changed = wanted.join(stored.select("split", "sn", "prompt"), ["split", "sn", "prompt"], "left_anti")
+    asked = wanted.select("sn", "split", F.xxhash64("prompt").alias("_prompt"))
+    usable = stored.where(F.size("input_ids") == max_length).withColumn("_prompt", F.xxhash64("prompt"))
+    kept = usable.join(asked, ["sn", "split", "_prompt"], "left_semi").drop("_prompt").dropDuplicates(["sn"])
+    changed = wanted.join(kept.select("sn"), "sn", "left_anti")
     encoded = encode_prompts(changed, tokenizer, max_length)
     return kept.unionByName(encoded)
 
@@ -173,12 +175,38 @@ def build_training_set(
     return read_partitioned(spark, path, EXAMPLES, EXAMPLES.fieldNames())
 
 
+def build_training_set_from_pairs(
+    pairs: DataFrame, out_dir: str, tokenizer=ByteTokenizer(), max_length: int = MAX_LENGTH, tags: PromptTags = DEFAULT_TAGS
+) -> DataFrame:
+    """Write training examples per split from any table of prepared pairs.
+
+    The text is taken as it stands. Rows with a null side are dropped, every
+    other row gives one example, and all columns but the two sides are kept.
+    """
+    missing = {"split", "input", "output"} - set(pairs.columns)
+    if missing:
+        raise ValueError(f"the pairs lack column(s) {sorted(missing)}")
+    others = [c for c in pairs.columns if c not in ("input", "output")]
+    rows = pairs.where("input is not null and output is not null").select(*others, training_prompt("input", "output", tags).alias("prompt"))
+    examples = rows.withColumn("_p", pad_truncate(encode("prompt", tokenizer), max_length, tokenizer.padding_id)).select(
+        *others,
+        "prompt",
+        F.col("_p.ids").alias("input_ids"),
+        F.col("_p.mask").alias("attention_mask"),
+        F.col("_p.n_tokens").alias("n_tokens"),
+        F.col("_p.truncated").alias("truncated"),
+    )
+    write_partitioned(examples, out_dir)
+    return read_partitioned(pairs.sparkSession, out_dir, examples.schema, examples.columns)
+
+
 def truncation_report(spark: SparkSession, source_dir: str, tokenizer=ByteTokenizer()) -> DataFrame:
     return truncation(prepared(spark, source_dir), tokenizer)
 
 
 def token_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return length_quantiles(training_examples(prepared(spark, source_dir)))
+    rows = prompt_rows(prepared(spark, source_dir))
+    return length_quantiles(rows.select("split", token_count("prompt").alias("n_tokens")))
 
 
 def refresh_training_set(

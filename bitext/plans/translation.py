@@ -13,9 +13,11 @@ repeated rows share one model call.
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +100,7 @@ def translate_notes_into(
     instructions: str = DEFAULT_INSTRUCTIONS,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     stop_after: int | None = None,
+    seed_key: Column | str = "note_id",
 ) -> int:
     """Translate every note without a committed reply, one batch at a time.
 
@@ -112,7 +115,7 @@ def translate_notes_into(
         .join(done, "note_id", "left_anti")
     )
     todo = note_prompts(todo, instructions, template).select(
-        "note_id", "prompt", row_seed(seed, "note_id").alias("seed"), _batch_of("note_id", batches).alias("batch")
+        "note_id", "prompt", row_seed(seed, seed_key).alias("seed"), _batch_of("note_id", batches).alias("batch")
     )
     # The notes still to translate are written once, partitioned by batch,
     # so each batch job reads only its own partition.
@@ -176,24 +179,20 @@ def translate_test_rows(
     hypotheses: DataFrame,
     system: str,
     factory,
-    seed: int = 0,
-    batch_size: int = 16,
-    partitions: int | None = None,
-    config: GenerationConfig = DEFAULT_CONFIG,
-    instructions: str = DEFAULT_INSTRUCTIONS,
-    template: ChatTemplate = DEFAULT_TEMPLATE,
+    replies_table: str,
+    **kwargs,
 ) -> DataFrame:
-    """One new output row per test item in the outputs layout (lazy).
+    """One new output row per test item in the outputs layout.
 
     The source is the normalised English; a null source gets null without a
-    model call. ``hyp_id`` continues after the largest id in ``hypotheses``
+    model call. Replies are committed in batches to ``replies_table``, as those
+    of notes are, and committed ones are not asked for again. ``hyp_id`` continues after the largest id in ``hypotheses``
     and ``attempt`` after the item's highest attempt for this system.
     """
-    src = tests.select("item_id", normalize_text("eng").alias("text"))
-    prompts = note_prompts(src, instructions, template).select(
-        "item_id", "prompt", row_seed(seed, F.concat_ws("|", F.lit(system), F.col("item_id").cast("string"))).alias("seed")
-    )
-    replies = generate(prompts.where(F.col("prompt").isNotNull()), "item_id", "prompt", "seed", factory, config, batch_size, partitions)
+    src = tests.select(F.col("item_id").alias("note_id"), normalize_text("eng").alias("text"))
+    seed_key = F.concat_ws("|", F.lit(system), F.col("note_id").cast("string"))
+    translate_notes_into(src, replies_table, factory, seed_key=seed_key, **kwargs)
+    replies = store.read_batches(tests.sparkSession, replies_table, REPLIES).withColumnRenamed("note_id", "item_id")
     bounds = hypotheses.agg(F.max("hyp_id").alias("_max_hyp"))
     first_item = tests.agg(F.min("item_id").alias("_min_item"))
     prior = hypotheses.where(F.col("system") == system).groupBy("item_id").agg(F.max("attempt").alias("_prev"))
@@ -209,7 +208,7 @@ def translate_test_rows(
         "item_id",
         F.lit(system).alias("system"),
         (F.coalesce(F.col("_prev"), F.lit(0)) + 1).cast("int").alias("attempt"),
-        trim_ws("reply").alias("translated"),
+        "translated",
         F.current_timestamp().alias("generated_at"),
     )
 
@@ -225,13 +224,17 @@ def translate_test_set(
 ) -> DataFrame:
     """Translate every test item and append the rows to the outputs table.
 
-    Earlier attempts are never overwritten: each run adds a batch folder.
-    Returns the rows this run appended.
+    Earlier attempts are never overwritten: each run adds a batch folder. A run
+    that was stopped goes on where it was when called again with the same
+    ``outputs_dir``. Returns the rows this run appended.
     """
     outputs_dir = outputs_dir or fresh_dir(spark, "outputs")
     tests = read_table(spark, source_dir, "test_rows")
-    new = translate_test_rows(tests, outputs_table(spark, source_dir, outputs_dir), system, factory, **kwargs)
-    path = store.batch_path(outputs_dir, uuid.uuid4().hex[:12])
+    label = hashlib.sha1(system.encode("utf-8")).hexdigest()[:12]
+    run = next(n for n in (f"{label}-{i:05d}" for i in itertools.count()) if not store.has_batch(spark, outputs_dir, n))
+    outputs = outputs_table(spark, source_dir, outputs_dir)
+    new = translate_test_rows(tests, outputs, system, factory, f"{outputs_dir}_replies/{run}", **kwargs)
+    path = store.batch_path(outputs_dir, run)
     new.write.mode("errorifexists").parquet(path)
     return spark.read.schema(HYPOTHESES).parquet(path)
 
@@ -250,6 +253,33 @@ def translate_and_score(
     return evaluation(joined_outputs(upsert_hypotheses(outputs), tests), stems, syns)
 
 
+# ---------------------------------------------------------------- any table
+
+
+def translate_table(
+    table: DataFrame,
+    factory,
+    out_dir: str,
+    text: str = "text",
+    seed: int = 0,
+    batch_size: int = 16,
+    partitions: int | None = None,
+    config: GenerationConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Translate a text column of any table, write the table with the new
+    column ``translated`` and return it. All other columns stay as they are;
+    null text stays untranslated, and no key is needed."""
+    if text not in table.columns:
+        raise ValueError(f"the table has no column {text!r}")
+    others = [F.col(f"`{c}`") for c in table.columns if c != "translated"]
+    prompt = chat_render(chat_messages(F.col(f"`{text}`")))
+    rows = table.select(F.struct(*others).alias("row"), prompt.alias("prompt"), row_seed(seed, F.col(f"`{text}`")).alias("seed"))
+    replies = generate(rows, None, "prompt", "seed", factory, config, batch_size, partitions)
+    done = replies.select("row.*", trim_ws("reply").alias("translated"))
+    done.write.mode("errorifexists").parquet(out_dir)
+    return table.sparkSession.read.schema(done.schema).parquet(out_dir)
+
+
 # ---------------------------------------------------------------- jobs without a model
 
 

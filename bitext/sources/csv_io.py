@@ -32,6 +32,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
+    "enforceSchema": "false",  # files of one folder must share a header
     "mode": "FAILFAST",
 }
 

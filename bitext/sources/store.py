@@ -7,7 +7,13 @@ committer has written its ``_SUCCESS`` marker, so a job that dies halfway
 leaves nothing visible. Writers never overwrite or delete table folders: a
 merge reads version ``n`` and writes version ``n + 1`` into a new folder,
 and a retry of a stopped write goes to a new folder too, while readers skip
-the folder the stopped write left behind. Only a staging folder that a run
+the folder the stopped write left behind.
+
+A table that only ever gains or replaces rows is kept as a series of changes:
+``merge_into`` appends a batch in proportion to its own size, and readers
+settle which row of a key is current. Two writers at once lose nothing. Now and
+then the series is merged into one batch, and a ``covers=`` list tells readers
+which batches it stands for; reading both would give the same rows. Only a staging folder that a run
 created for itself is removed, by that run.
 """
 
@@ -15,6 +21,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -77,10 +84,6 @@ def current_version(spark: SparkSession, table: str) -> int | None:
     return max(versions) if versions else None
 
 
-def has_version(spark: SparkSession, table: str, version: int) -> bool:
-    return f"{version:08d}" in _committed(spark, table, "v=")
-
-
 def new_version_path(table: str, version: int) -> str:
     return _unique(table, "v=", f"{version:08d}")
 
@@ -122,7 +125,41 @@ def batch_path(table: str, name: str) -> str:
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Union of every committed batch; uncommitted folders are ignored."""
-    names = list(_committed(spark, table, "batch=").values())
+    names = _uncovered(spark, table)
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[os.path.join(table, n) for n in names])
+
+
+def _uncovered(spark: SparkSession, table: str) -> list[str]:
+    """Committed batch folders that no merged batch stands for."""
+    lists = [os.path.join(table, name) for name in _committed(spark, table, "covers=").values()]
+    covered = {r["folder"] for r in spark.read.schema("folder string").parquet(*lists).collect()} if lists else set()
+    return [name for name in _committed(spark, table, "batch=").values() if name not in covered]
+
+
+def merge_into(
+    changes: DataFrame,
+    table: str,
+    schema: T.StructType,
+    merge: Callable[[DataFrame], DataFrame],
+    name: str | None = None,
+    most: int = 64,
+) -> DataFrame:
+    """Append changes to a table and return its current rows.
+
+    ``merge`` keeps the current row of each key and must not depend on order or
+    repeats. A batch whose ``name`` is already committed is not added again.
+    Once ``most`` batches have gathered they are merged into one.
+    """
+    spark = changes.sparkSession
+    name = name or uuid.uuid4().hex
+    if not has_batch(spark, table, name):
+        merge(changes).select(*schema.fieldNames()).write.parquet(batch_path(table, name))
+    old = _uncovered(spark, table)
+    if len(old) > most:
+        whole = uuid.uuid4().hex
+        merge(read_batches(spark, table, schema)).write.parquet(batch_path(table, whole))
+        covered = spark.createDataFrame([(x,) for x in old], "folder string")
+        covered.coalesce(1).write.parquet(_unique(table, "covers=", whole))
+    return merge(read_batches(spark, table, schema))

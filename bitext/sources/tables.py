@@ -1,8 +1,8 @@
 """Declared schemas of the project's tables and their readers.
 
-Tables are read with their declared schema, never inferred, so a column
-that is missing or of the wrong type fails when the plan is built instead of
-silently changing meaning.
+Tables are read with their declared schema. Spark alone would read a declared
+column that the files lack as nulls, so readers compare the names first and
+fail when the plan is built.
 """
 
 from __future__ import annotations
@@ -58,7 +58,10 @@ STEM_LEXICON = T.StructType([T.StructField("word", T.StringType()), T.StructFiel
 
 SYNONYM_LEXICON = T.StructType([T.StructField("word", T.StringType()), T.StructField("synonym", T.StringType())])
 
+NOTE_REPLIES = T.StructType([T.StructField("note_id", T.LongType()), T.StructField("translated", T.StringType())])
+
 SCHEMAS = {
+    "note_replies": NOTE_REPLIES,
     "corpus_rows": CORPUS_ROWS,
     "test_rows": TEST_ROWS,
     "hypotheses": HYPOTHESES,
@@ -85,8 +88,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with the table's declared schema."""
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    _require_columns(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _require_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks declared column(s) {sorted(missing)}")
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -105,6 +115,7 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
+    _require_columns(spark, path, SCHEMAS[name])
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

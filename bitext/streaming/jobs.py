@@ -1,16 +1,17 @@
 """Structured Streaming versions of the incremental jobs.
 
 Each stream reads a table with its declared schema, in file order, and
-merges every micro-batch into a versioned table inside ``foreachBatch``.
-The version written for micro-batch ``b`` is ``b + 1``; when a restarted
-query replays a batch whose version is already committed, the merge is
-skipped, so each batch lands exactly once. The merges themselves are
-idempotent upserts, so the final tables do not depend on batch boundaries.
+appends every micro-batch to a table of changes inside ``foreachBatch``.
+Each appended batch is named for its checkpoint and its number there, so a
+restarted query adds a replayed batch once, while a query with a new
+checkpoint adds its own batches to the same table. Readers settle which row of
+a key is current, so the final tables do not depend on batch boundaries.
 Checkpoints live under the shared folder unless the caller names one.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,17 @@ from bitext.sources.tables import CORPUS_ROWS, HYPOTHESES, read_stream, read_tab
 from bitext.sources.workspace import fresh_dir
 
 
-def _versioned_merge(table: str, schema: T.StructType, merge):
-    """foreachBatch body: merge the batch into ``table`` as version b + 1."""
+def _batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch by the id that its checkpoint keeps for life."""
+    kept = spark.read.text(os.path.join(checkpoint, "metadata")).first()[0]
+    return f"{json.loads(kept)['id']}-{batch_id:08d}"
+
+
+def _merge_batches(table: str, schema: T.StructType, merge, checkpoint: str):
+    """foreachBatch body: add the batch to ``table`` once."""
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if store.has_version(spark, table, batch_id + 1):
-            return
-        current = store.read_current(spark, table, schema)
-        store.write_version(merge(batch, current), table, batch_id + 1)
+        store.merge_into(batch, table, schema, merge, _batch_name(batch.sparkSession, checkpoint, batch_id))
 
     return body
 
@@ -59,9 +62,9 @@ def stream_ingest_corpus(
     base = snapshot_dir or fresh_dir(spark, "stream_corpus")
     table = os.path.join(base, "snapshot")
     stream = read_stream(spark, source_dir, "corpus_rows", max_files_per_trigger)
-    body = _versioned_merge(table, CORPUS_ROWS, lambda batch, current: upsert_corpus(batch, current))
-    _run(stream.writeStream.foreachBatch(body), checkpoint_dir or os.path.join(base, "_checkpoint"))
-    return store.read_current(spark, table, CORPUS_ROWS)
+    checkpoint = checkpoint_dir or os.path.join(base, "_checkpoint")
+    _run(stream.writeStream.foreachBatch(_merge_batches(table, CORPUS_ROWS, upsert_corpus, checkpoint)), checkpoint)
+    return upsert_corpus(store.read_batches(spark, table, CORPUS_ROWS))
 
 
 def stream_score_hypotheses(
@@ -72,27 +75,27 @@ def stream_score_hypotheses(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Keep the current output per (item, system) from the outputs stream
-    and score the systems over it. The per-item state is the versioned
+    and score the systems over it. The per-item state is the
     current-outputs table; a lower attempt arriving late never wins."""
     base = state_dir or fresh_dir(spark, "stream_scores")
     table = os.path.join(base, "current_outputs")
     stream = read_stream(spark, source_dir, "hypotheses", max_files_per_trigger)
-    body = _versioned_merge(table, HYPOTHESES, lambda batch, current: upsert_hypotheses(batch, current))
-    _run(stream.writeStream.foreachBatch(body), checkpoint_dir or os.path.join(base, "_checkpoint"))
-    current = store.read_current(spark, table, HYPOTHESES)
+    checkpoint = checkpoint_dir or os.path.join(base, "_checkpoint")
+    _run(stream.writeStream.foreachBatch(_merge_batches(table, HYPOTHESES, upsert_hypotheses, checkpoint)), checkpoint)
+    current = upsert_hypotheses(store.read_batches(spark, table, HYPOTHESES))
     tests = read_table(spark, source_dir, "test_rows")
     stems = read_table(spark, source_dir, "stem_lexicon")
     syns = read_table(spark, source_dir, "synonym_lexicon")
     return evaluation(joined_outputs(current, tests), stems, syns)
 
 
-HOURLY = T.StructType(
+WRITTEN = T.StructType(
     [
+        T.StructField("hyp_id", T.LongType()),
         T.StructField("system", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
-        T.StructField("outputs", T.LongType()),
-        T.StructField("flagged", T.LongType()),
-        T.StructField("polite", T.LongType()),
+        T.StructField("flagged", T.BooleanType()),
+        T.StructField("polite", T.BooleanType()),
     ]
 )
 
@@ -107,30 +110,29 @@ def stream_audit_counts_hourly(
     """Hourly written outputs, flagged extra text and polite outputs per
     system, by generation time.
 
-    Repeated writes are dropped by hyp_id in the stream's state. There is
-    no watermark, because late rows must still reach their window; the
-    dedup state therefore holds every hyp_id seen (use the RocksDB state
-    store for large streams). The windowed counts are re-emitted in
-    complete mode and each batch writes them as a new version.
+    The stream keeps no state of its own: each batch adds one short row per
+    output to a table keyed by hyp_id, where repeated writes collapse and late
+    rows reach their hour, and the counts are taken from there.
     """
     base = out_dir or fresh_dir(spark, "stream_hourly")
-    table = os.path.join(base, "hourly")
-    stream = read_stream(spark, source_dir, "hypotheses", max_files_per_trigger).dropDuplicates(["hyp_id"])
+    table = os.path.join(base, "written")
     flagged = (content_lines("translated") > 1) | has_marker("translated")
-    counts = stream.groupBy("system", F.window("generated_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("outputs"),
-        F.count_if(flagged).alias("flagged"),
-        F.count_if(register_label("translated") == "polite").alias("polite"),
+    written = read_stream(spark, source_dir, "hypotheses", max_files_per_trigger).select(
+        "hyp_id",
+        "system",
+        F.date_trunc("hour", "generated_at").alias("window_start"),
+        F.coalesce(flagged, F.lit(False)).alias("flagged"),
+        F.coalesce(register_label("translated") == "polite", F.lit(False)).alias("polite"),
     )
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        if store.has_version(batch.sparkSession, table, batch_id + 1):
-            return
-        hourly = batch.select("system", F.col("w.start").alias("window_start"), "outputs", "flagged", "polite")
-        store.write_version(hourly, table, batch_id + 1)
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["hyp_id"])
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(body), checkpoint_dir or os.path.join(base, "_checkpoint"))
-    return store.read_current(spark, table, HOURLY)
+    checkpoint = checkpoint_dir or os.path.join(base, "_checkpoint")
+    _run(written.writeStream.foreachBatch(_merge_batches(table, WRITTEN, once, checkpoint)), checkpoint)
+    return once(store.read_batches(spark, table, WRITTEN)).groupBy("system", "window_start").agg(
+        F.count(F.lit(1)).alias("outputs"), F.count_if("flagged").alias("flagged"), F.count_if("polite").alias("polite")
+    )
 
 
 def stream_translate_notes(
@@ -156,10 +158,11 @@ def stream_translate_notes(
     base = out_dir or fresh_dir(spark, "stream_notes")
     replies_table, output_table = os.path.join(base, "replies"), os.path.join(base, "output")
     stream = read_stream(spark, source_dir, "notes", max_files_per_trigger)
+    checkpoint = checkpoint_dir or os.path.join(base, "_checkpoint")
 
     def body(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        name = f"{batch_id:08d}"
+        name = _batch_name(s, checkpoint, batch_id)
         if store.has_batch(s, output_table, name):
             return
         if not store.has_batch(s, replies_table, name):
@@ -168,12 +171,13 @@ def stream_translate_notes(
             todo = note_prompts(todo).select("note_id", "prompt", row_seed(seed, "note_id").alias("seed"))
             replies = generate(todo, "note_id", "prompt", "seed", factory, config, batch_size, partitions)
             replies.select("note_id", trim_ws("reply").alias("translated")).write.parquet(store.batch_path(replies_table, name))
-        all_replies = store.read_batches(s, replies_table, REPLIES).groupBy("note_id").agg(F.max("translated").alias("translated"))
+        wanted = store.read_batches(s, replies_table, REPLIES).join(batch.select("note_id"), "note_id", "left_semi")
+        all_replies = wanted.groupBy("note_id").agg(F.max("translated").alias("translated"))
         rows = batch.join(all_replies, "note_id", "left").select(
             *[f.name for f in NOTE_OUTPUT.fields if f.name != "translated"],
             F.when(F.col("text").isNull(), F.lit(None)).otherwise(F.col("translated")).alias("translated"),
         )
         rows.write.parquet(store.batch_path(output_table, name))
 
-    _run(stream.writeStream.foreachBatch(body), checkpoint_dir or os.path.join(base, "_checkpoint"))
+    _run(stream.writeStream.foreachBatch(body), checkpoint)
     return store.read_batches(spark, output_table, NOTE_OUTPUT)
