@@ -4,16 +4,18 @@ A document is its set of word shingles. Documents with equal sets are one
 vertex, so copies cost nothing further. Independent trees send every vertex to
 the child node named by one of its minwise tokens: two sets of similarity s
 choose the same child with chance s. ``TREES`` trees miss a pair at 0.8 with a
-chance of 0.2 ** 16.
+chance of 0.2 ** 8.
 
 1. In every node, all vertices are candidates against the node's smallest
    vertex. Each vertex's most promising candidate is confirmed on the full
    sets. This joins groups of near copies of any size with one comparison per
    member.
-2. Nodes that still hold several groups are compared exhaustively while
-   small. Larger ones branch on further minwise tokens, which scatters documents
-   that merely share a passage. Whatever is still large at the last level is
-   compared in full as well, so nothing is left out.
+2. In nodes that still hold several groups, every vertex outside the largest
+   group is compared with all others by sketch, inside the task. Nodes where
+   that is too much work branch on further minwise tokens, which scatters
+   documents that merely share a passage. What is left at the last level is
+   compared as well, so nothing is left out. Members of a large group are dealt
+   over several tasks, and only the few outside it go to each.
 
 Only pairs whose sketches may reach the threshold are confirmed, and only
 confirmed pairs link. Null text and text without words have an empty set and
@@ -36,13 +38,14 @@ from bitext.llm.words import powers, read_words, shingles, slices
 from bitext.sources.shipping import ship_by_value
 
 SIMILARITY = 80  # per cent
-MINIMA = 128
-TREES = 16
+#: Minima in a sketch, of each of which one byte is kept; the first ``TOKENS`` are kept in full to choose children.
+MINIMA, TOKENS = 256, 64
+TREES = 8
 LEVELS = 6
-#: Vertices that a node may hold and still be compared exhaustively.
-SMALL = 32
-#: Sketches below this share of equal minima are taken as unlike: four standard errors under 0.8.
-PROMISING = 0.66
+#: Comparisons by sketch in a node above which it branches, and members of its largest group per task.
+WORK, SHARE = 4_000_000, 20_000
+#: Sketches below this share of equal minima are taken as unlike: three standard errors under 0.8.
+PROMISING = 0.725
 
 
 def sets_of(texts: pa.Array, k: int, fold_case: bool) -> list[np.ndarray]:
@@ -56,8 +59,8 @@ def sets_of(texts: pa.Array, k: int, fold_case: bool) -> list[np.ndarray]:
 
 
 def sketches(docs: DataFrame, k: int, fold_case: bool) -> DataFrame:
-    """doc_id, text_hash, n_shingles, vertex (null for an empty set) and minima
-    for every row of ``docs`` (doc_id, text_hash, text)."""
+    """doc_id, text_hash, n_shingles, vertex (null for an empty set), tokens and
+    sketch for every row of ``docs`` (doc_id, text_hash, text)."""
     ship_by_value("bitext")
     factors = powers(MINIMA + 1)[1:]
 
@@ -82,12 +85,13 @@ def sketches(docs: DataFrame, k: int, fold_case: bool) -> DataFrame:
                     rows.column("text_hash"),
                     pa.array(sizes, pa.int64()),
                     pa.array(vertex, pa.int64()),
-                    pa.array([m.tobytes() for m in minima], pa.binary()),
+                    pa.array([m.tobytes() for m in minima[:, :TOKENS]], pa.binary()),
+                    pa.array([m.tobytes() for m in minima.astype(np.uint8)], pa.binary()),
                 ],
-                names=["doc_id", "text_hash", "n_shingles", "vertex", "minima"],
+                names=["doc_id", "text_hash", "n_shingles", "vertex", "tokens", "sketch"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, vertex long, minima binary")
+    return docs.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, vertex long, tokens binary, sketch binary")
 
 
 def promising(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -95,17 +99,45 @@ def promising(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            left, right = (np.frombuffer(b"".join(rows.column(c).to_pylist()), "<u4").reshape(-1, MINIMA) for c in ("ma", "mb"))
+            left, right = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, MINIMA) for c in ("ma", "mb"))
             likeness = (left == right).mean(axis=1)
             yield pa.record_batch([rows.column("a"), rows.column("b"), pa.array(likeness)], names=["a", "b", "likeness"])
 
     ship_by_value("bitext")
-    both = pairs.join(vertices.select(F.col("vertex").alias("a"), F.col("minima").alias("ma")), "a").join(
-        vertices.select(F.col("vertex").alias("b"), F.col("minima").alias("mb")), "b"
+    both = pairs.join(vertices.select(F.col("vertex").alias("a"), F.col("sketch").alias("ma")), "a").join(
+        vertices.select(F.col("vertex").alias("b"), F.col("sketch").alias("mb")), "b"
     )
     return both.select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long, likeness double").where(F.col("likeness") >= PROMISING)
 
 
+def compared(groups: DataFrame) -> DataFrame:
+    """Promising pairs (a, b) between different components in each row of
+    ``groups``: members with vertex, component, whether they are ``few``, and
+    sketch. The few are compared with all; pairs among them only where ``own``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, members in zip(batch.column("own").to_pylist(), batch.column("members")):
+                fields = members.values
+                vertex, component = (fields.field(c).to_numpy() for c in ("vertex", "component"))
+                few = np.flatnonzero(fields.field("few").to_numpy(zero_copy_only=False))
+                sketch = np.frombuffer(b"".join(fields.field("sketch").to_pylist()), np.uint8).reshape(-1, MINIMA)
+                order = np.full(len(vertex), len(vertex))
+                order[few] = np.arange(len(few)) if own else -1
+                step = max(1, (1 << 25) // sketch.size)
+                for at in range(0, len(few), step):
+                    some = few[at : at + step]
+                    like = (sketch[some, None, :] == sketch[None]).mean(axis=2) >= PROMISING
+                    like &= component[some, None] != component[None]
+                    like &= order[None] > np.arange(at, at + len(some))[:, None]
+                    i, j = np.nonzero(like)
+                    if len(i):
+                        yield pa.record_batch([pa.array(vertex[some[i]]), pa.array(vertex[j])], names=["a", "b"])
+
+    ship_by_value("bitext")
+    return groups.select("own", "members").mapInArrow(run, "a long, b long")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, k: int, fold_case: bool, similarity: int) -> DataFrame:
     """Pairs (a, b) that reach the similarity on their full sets."""
 
@@ -142,8 +174,8 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def child(node: Column, coordinate: Column) -> Column:
-    """The node to which a vertex goes by one of its minima."""
-    return F.xxhash64(node, coordinate, F.substring("minima", coordinate * 4 + 1, F.lit(4)))
+    """The node to which a vertex goes by one of its tokens."""
+    return F.xxhash64(node, coordinate, F.substring("tokens", coordinate * 4 + 1, F.lit(4)))
 
 
 def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False, similarity: int = SIMILARITY) -> DataFrame:
@@ -153,13 +185,13 @@ def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False, similar
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     rows = tables.stored(sketches(docs, k, fold_case), "sketches")
     vertices = tables.stored(
-        rows.where("vertex is not null").groupBy("vertex").agg(F.min(F.struct("doc_id", "text_hash", "minima")).alias("one")).select("vertex", "one.*"),
+        rows.where("vertex is not null").groupBy("vertex").agg(F.min(F.struct("doc_id", "text_hash", "tokens", "sketch")).alias("one")).select("vertex", "one.*"),
         "vertices",
     )
 
     # Trees: one node per tree and minimum; only nodes with company matter.
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    nodes = vertices.select("vertex", "minima", trees).select("vertex", child(F.lit(0), F.col("tree")).alias("node"))
+    nodes = vertices.select("vertex", "tokens", trees).select("vertex", child(F.lit(0), F.col("tree")).alias("node"))
     shared = nodes.groupBy("node").agg(F.min("vertex").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     nodes = tables.stored(nodes.join(shared, "node"), "nodes")
     stars = nodes.where("vertex <> pivot").select(F.col("vertex").alias("a"), F.col("pivot").alias("b")).distinct()
@@ -174,29 +206,30 @@ def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False, similar
     groups = components(links)
 
     # What the stars left apart: other stars, then the nodes that hold several groups.
-    grouped = nodes.select("node", "vertex").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
-    mixed = grouped.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("node")
-    level = grouped.join(mixed, "node").join(vertices.select("vertex", "minima"), "vertex")
-    found = []
+    level = nodes.select("node", "vertex").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    pairs = stars.select("a", "b").limit(0)
     for depth in range(LEVELS):
-        sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        level = tables.stored(level.join(sizes.where("low <> high").select("node", "n"), "node"), "level")
-        last = depth == LEVELS - 1
-        small = level if last else level.where(F.col("n") <= SMALL)
-        left, right = small.select("node", "vertex", "component"), small.select("node", F.col("vertex").alias("b"), F.col("component").alias("other"))
-        found.append(left.join(right, "node").where("vertex < b and component <> other").select(F.col("vertex").alias("a"), "b"))
-        large = level.where(F.col("n") > SMALL)
-        if last or large.isEmpty():
+        sizes = level.groupBy("node", "component").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("node").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max(F.struct("n", "component"))["component"].alias("main"))
+        level = tables.stored(level.join(largest.where("n > most"), "node"), "level")
+        heavy = F.lit(depth < LEVELS - 1) & ((F.col("n") - F.col("most")) * F.col("n") > WORK)
+        few = F.col("component") != F.col("main")
+        shares = F.ceil(F.col("most") / SHARE).cast("int")
+        to = F.when(few, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(F.pmod(F.xxhash64("vertex"), shares).cast("int")))
+        dealt = level.where(~heavy).select("node", "vertex", "component", few.alias("few"), F.explode(to).alias("share"))
+        members = F.collect_list(F.struct("vertex", "component", "few", "sketch")).alias("members")
+        crowds = dealt.join(vertices.select("vertex", "sketch"), "vertex").groupBy("node", "share").agg(members)
+        pairs = pairs.union(compared(crowds.withColumn("own", F.col("share") == 0)))
+        large = level.where(heavy)
+        if large.isEmpty():
             break
         turn = F.explode(F.array(F.lit(0), F.lit(1))).alias("turn")
-        at = F.pmod(F.xxhash64("node", "turn"), F.lit(MINIMA - TREES)).cast("int") + TREES
-        level = large.select("vertex", "component", "minima", "node", turn).select("vertex", "component", "minima", child(F.col("node"), at).alias("node"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
+        at = F.pmod(F.xxhash64("node", "turn"), F.lit(TOKENS - TREES)).cast("int") + TREES
+        children = large.select("vertex", "component", "node", turn).join(vertices.select("vertex", "tokens"), "vertex")
+        level = children.select("vertex", "component", child(F.col("node"), at).alias("node"))
     label = groups.select(F.col("vertex").alias("a"), F.col("component").alias("x")), groups.select(F.col("vertex").alias("b"), F.col("component").alias("y"))
     apart = stars.select("a", "b").join(label[0], "a", "left").join(label[1], "b", "left").where("coalesce(x, a) <> coalesce(y, b)").select("a", "b")
-    rest = promising(pairs.distinct(), vertices).select("a", "b").union(apart).distinct()
+    rest = pairs.union(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more_links = confirmed(rest, texts, k, fold_case, similarity)
     groups = components(links.union(more_links))
 

@@ -54,7 +54,10 @@ def groups(texts, k, fold):
     return {i: (len(sets[i]), root(i)) for i in texts}
 
 
-def test_near_copies_equal_brute_force(spark, folder, corpus):
+@pytest.mark.parametrize("work,share", [(near_copies.WORK, near_copies.SHARE), (4, 2)])
+def test_near_copies_equal_brute_force(spark, folder, corpus, monkeypatch, work, share):
+    monkeypatch.setattr(near_copies, "WORK", work)
+    monkeypatch.setattr(near_copies, "SHARE", share)
     rows = near_copies.link_near_duplicates(spark, folder).collect()
     expected = groups(corpus, 4, True)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
