@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -110,10 +111,11 @@ def promising(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     return both.select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long, likeness double").where(F.col("likeness") >= PROMISING)
 
 
-def compared(groups: DataFrame) -> DataFrame:
+def compared(groups: DataFrame, best: bool) -> DataFrame:
     """Promising pairs (a, b) between different components in each row of
     ``groups``: members with vertex, component, whether they are ``few``, and
-    sketch. The few are compared with all; pairs among them only where ``own``."""
+    sketch. The few are compared with all; pairs among them only where ``own``.
+    With ``best``, each of the few gives its most promising pair alone."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,9 +129,13 @@ def compared(groups: DataFrame) -> DataFrame:
                 step = max(1, (1 << 25) // sketch.size)
                 for at in range(0, len(few), step):
                     some = few[at : at + step]
-                    like = (sketch[some, None, :] == sketch[None]).mean(axis=2) >= PROMISING
+                    agree = (sketch[some, None, :] == sketch[None]).mean(axis=2)
+                    like = agree >= PROMISING
                     like &= component[some, None] != component[None]
                     like &= order[None] > np.arange(at, at + len(some))[:, None]
+                    if best:
+                        top = np.where(like, agree, -1).argmax(axis=1)
+                        like &= np.arange(len(vertex)) == top[:, None]
                     i, j = np.nonzero(like)
                     if len(i):
                         yield pa.record_batch([pa.array(vertex[some[i]]), pa.array(vertex[j])], names=["a", "b"])
@@ -178,6 +184,37 @@ def child(node: Column, coordinate: Column) -> Column:
     return F.xxhash64(node, coordinate, F.substring("tokens", coordinate * 4 + 1, F.lit(4)))
 
 
+def in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def mixed_pairs(nodes: DataFrame, groups: DataFrame, vertices: DataFrame, best: bool) -> DataFrame:
+    """Promising pairs (a, b) in nodes that hold several groups; large nodes
+    branch first."""
+    level = nodes.select("node", "vertex").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    found = []
+    for depth in range(LEVELS):
+        sizes = level.groupBy("node", "component").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("node").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max(F.struct("n", "component"))["component"].alias("main"))
+        level = tables.stored(level.join(largest.where("n > most"), "node"), "level")
+        heavy = F.lit(depth < LEVELS - 1) & ((F.col("n") - F.col("most")) * F.col("n") > WORK)
+        few = F.col("component") != F.col("main")
+        shares = F.ceil(F.col("most") / SHARE).cast("int")
+        to = F.when(few, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(F.pmod(F.xxhash64("vertex"), shares).cast("int")))
+        dealt = level.where(~heavy).select("node", "vertex", "component", few.alias("few"), F.explode(to).alias("share"))
+        members = F.collect_list(F.struct("vertex", "component", "few", "sketch")).alias("members")
+        crowds = dealt.join(vertices.select("vertex", "sketch"), "vertex").groupBy("node", "share").agg(members)
+        found.append(compared(crowds.withColumn("own", F.col("share") == 0), best))
+        large = level.where(heavy)
+        if large.isEmpty():
+            break
+        turn = F.explode(F.array(F.lit(0), F.lit(1))).alias("turn")
+        at = F.pmod(F.xxhash64("node", "turn"), F.lit(TOKENS - TREES)).cast("int") + TREES
+        children = large.select("vertex", "component", "node", turn).join(vertices.select("vertex", "tokens"), "vertex")
+        level = children.select("vertex", "component", child(F.col("node"), at).alias("node"))
+    return reduce(DataFrame.union, found)
+
+
 def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False, similarity: int = SIMILARITY) -> DataFrame:
     """Groups of linked documents: doc_id, text_hash, n_shingles, component_id
     (the smallest id in the group) for every row of ``docs`` (doc_id, text)."""
@@ -205,33 +242,17 @@ def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False, similar
     links = tables.stored(confirmed(best, texts, k, fold_case, similarity), "links")
     groups = components(links)
 
-    # What the stars left apart: other stars, then the nodes that hold several groups.
-    level = nodes.select("node", "vertex").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
-    pairs = stars.select("a", "b").limit(0)
-    for depth in range(LEVELS):
-        sizes = level.groupBy("node", "component").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("node").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max(F.struct("n", "component"))["component"].alias("main"))
-        level = tables.stored(level.join(largest.where("n > most"), "node"), "level")
-        heavy = F.lit(depth < LEVELS - 1) & ((F.col("n") - F.col("most")) * F.col("n") > WORK)
-        few = F.col("component") != F.col("main")
-        shares = F.ceil(F.col("most") / SHARE).cast("int")
-        to = F.when(few, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(F.pmod(F.xxhash64("vertex"), shares).cast("int")))
-        dealt = level.where(~heavy).select("node", "vertex", "component", few.alias("few"), F.explode(to).alias("share"))
-        members = F.collect_list(F.struct("vertex", "component", "few", "sketch")).alias("members")
-        crowds = dealt.join(vertices.select("vertex", "sketch"), "vertex").groupBy("node", "share").agg(members)
-        pairs = pairs.union(compared(crowds.withColumn("own", F.col("share") == 0)))
-        large = level.where(heavy)
-        if large.isEmpty():
-            break
-        turn = F.explode(F.array(F.lit(0), F.lit(1))).alias("turn")
-        at = F.pmod(F.xxhash64("node", "turn"), F.lit(TOKENS - TREES)).cast("int") + TREES
-        children = large.select("vertex", "component", "node", turn).join(vertices.select("vertex", "tokens"), "vertex")
-        level = children.select("vertex", "component", child(F.col("node"), at).alias("node"))
+    # What the stars left apart: other stars, and the best pair of each vertex in a mixed node.
     label = groups.select(F.col("vertex").alias("a"), F.col("component").alias("x")), groups.select(F.col("vertex").alias("b"), F.col("component").alias("y"))
     apart = stars.select("a", "b").join(label[0], "a", "left").join(label[1], "b", "left").where("coalesce(x, a) <> coalesce(y, b)").select("a", "b")
-    rest = pairs.union(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more_links = confirmed(rest, texts, k, fold_case, similarity)
-    groups = components(links.union(more_links))
+    tried = tables.stored(in_order(apart.union(mixed_pairs(nodes, groups, vertices, best=True))), "tried")
+    links = tables.stored(links.union(confirmed(tried, texts, k, fold_case, similarity)), "links")
+    groups = components(links)
+    # Then every other promising pair between groups that are still apart.
+    rest = in_order(mixed_pairs(nodes, groups, vertices, best=False)).join(tried, ["a", "b"], "left_anti")
+    rest = tables.stored(rest, "rest")
+    if not rest.isEmpty():
+        groups = components(links.union(confirmed(rest, texts, k, fold_case, similarity)))
 
     members = rows.select("doc_id", "text_hash", "n_shingles", "vertex").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     lowest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
