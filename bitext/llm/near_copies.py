@@ -17,10 +17,10 @@ chance of 0.2 ** 8.
    compared as well, so nothing is left out. Members of a large group are dealt
    over several tasks, and only the few outside it go to each.
 
-Only pairs whose sketches may reach the threshold are confirmed, and only
-confirmed pairs link. Null text and text without words have an empty set and
-are linked with nothing. A text shorter than a shingle is one shingle. Rows
-with equal ids are judged each by its text. An empty table gives no rows.
+Only pairs whose sketches and samples may reach the threshold are confirmed,
+and only confirmed pairs link. Null text and text without words have an empty
+set and are linked with nothing. A text shorter than a shingle is one shingle.
+Rows with equal ids are judged each by its text. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ LEVELS = 6
 WORK, SHARE = 4_000_000, 20_000
 #: Sketches below this share of equal minima are taken as unlike: three standard errors under 0.8.
 PROMISING = 0.725
+#: Smallest shingle hashes in a sample. Smaller sets are whole in it, so that their similarity is exact.
+SAMPLE = 256
 
 
 def sets_of(texts: pa.Array, k: int, fold_case: bool) -> list[np.ndarray]:
@@ -95,6 +97,29 @@ def sketches(docs: DataFrame, k: int, fold_case: bool) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, vertex long, tokens binary, sketch binary")
 
 
+def samples_of(texts: DataFrame, k: int, fold_case: bool) -> DataFrame:
+    """vertex and ``sample``, its smallest shingle hashes, for ``texts`` (vertex, text)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "text"):
+            lowest = [(s[:SAMPLE] >> np.uint64(32)).astype("<u4").tobytes() for s in sets_of(rows.column("text"), k, fold_case)]
+            yield pa.record_batch([rows.column("vertex"), pa.array(lowest, pa.binary())], names=["vertex", "sample"])
+
+    ship_by_value("bitext")
+    return texts.select("vertex", "text").mapInArrow(run, "vertex long, sample binary")
+
+
+def may_reach(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets can be similar enough, by their samples. Both are cut
+    where the shorter-reaching one ends."""
+    full = [s[-1] for s in (x, y) if len(s) == SAMPLE]
+    if full:
+        x, y = (s[: np.searchsorted(s, min(full), side="right")] for s in (x, y))
+    common = len(np.intersect1d(x, y))
+    # One hundredth of slack for hashes that meet in 32 bits.
+    return common >= (PROMISING if full else SIMILARITY / 100 - 0.01) * (len(x) + len(y) - common)
+
+
 def promising(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     """Pairs (a, b) whose sketches agree well enough, with their ``likeness``."""
 
@@ -111,11 +136,12 @@ def promising(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     return both.select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long, likeness double").where(F.col("likeness") >= PROMISING)
 
 
-def compared(groups: DataFrame, best: bool) -> DataFrame:
+def compared(groups: DataFrame, sampled: bool) -> DataFrame:
     """Promising pairs (a, b) between different components in each row of
     ``groups``: members with vertex, component, whether they are ``few``, and
     sketch. The few are compared with all; pairs among them only where ``own``.
-    With ``best``, each of the few gives its most promising pair alone."""
+    Where members are ``sampled``, pairs must pass by their samples too;
+    otherwise each of the few gives its most promising pair alone."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,6 +150,7 @@ def compared(groups: DataFrame, best: bool) -> DataFrame:
                 vertex, component = (fields.field(c).to_numpy() for c in ("vertex", "component"))
                 few = np.flatnonzero(fields.field("few").to_numpy(zero_copy_only=False))
                 sketch = np.frombuffer(b"".join(fields.field("sketch").to_pylist()), np.uint8).reshape(-1, MINIMA)
+                samples = [np.frombuffer(s, "<u4") for s in fields.field("sample").to_pylist()] if sampled else []
                 order = np.full(len(vertex), len(vertex))
                 order[few] = np.arange(len(few)) if own else -1
                 step = max(1, (1 << 25) // sketch.size)
@@ -133,10 +160,13 @@ def compared(groups: DataFrame, best: bool) -> DataFrame:
                     like = agree >= PROMISING
                     like &= component[some, None] != component[None]
                     like &= order[None] > np.arange(at, at + len(some))[:, None]
-                    if best:
+                    if not sampled:
                         top = np.where(like, agree, -1).argmax(axis=1)
                         like &= np.arange(len(vertex)) == top[:, None]
                     i, j = np.nonzero(like)
+                    if sampled:
+                        near = np.array([may_reach(samples[a], samples[b]) for a, b in zip(some[i], j)], bool)
+                        i, j = i[near], j[near]
                     if len(i):
                         yield pa.record_batch([pa.array(vertex[some[i]]), pa.array(vertex[j])], names=["a", "b"])
 
@@ -144,7 +174,7 @@ def compared(groups: DataFrame, best: bool) -> DataFrame:
     return groups.select("own", "members").mapInArrow(run, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, k: int, fold_case: bool, similarity: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, k: int, fold_case: bool) -> DataFrame:
     """Pairs (a, b) that reach the similarity on their full sets."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +182,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, k: int, fold_case: bool, simil
             keep = []
             for x, y in zip(sets_of(rows.column("ta"), k, fold_case), sets_of(rows.column("tb"), k, fold_case)):
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= similarity * (len(x) + len(y) - common))
+                keep.append(100 * common >= SIMILARITY * (len(x) + len(y) - common))
             yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ship_by_value("bitext")
@@ -188,9 +218,11 @@ def in_order(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def mixed_pairs(nodes: DataFrame, groups: DataFrame, vertices: DataFrame, best: bool) -> DataFrame:
+def mixed_pairs(nodes: DataFrame, groups: DataFrame, vertices: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Promising pairs (a, b) in nodes that hold several groups; large nodes
-    branch first."""
+    branch first. Without ``samples``, only the best pair of each vertex."""
+    sketch = vertices.select("vertex", "sketch")
+    details = sketch if samples is None else sketch.join(samples, "vertex")
     level = nodes.select("node", "vertex").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     found = []
     for depth in range(LEVELS):
@@ -202,9 +234,9 @@ def mixed_pairs(nodes: DataFrame, groups: DataFrame, vertices: DataFrame, best:
         shares = F.ceil(F.col("most") / SHARE).cast("int")
         to = F.when(few, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(F.pmod(F.xxhash64("vertex"), shares).cast("int")))
         dealt = level.where(~heavy).select("node", "vertex", "component", few.alias("few"), F.explode(to).alias("share"))
-        members = F.collect_list(F.struct("vertex", "component", "few", "sketch")).alias("members")
-        crowds = dealt.join(vertices.select("vertex", "sketch"), "vertex").groupBy("node", "share").agg(members)
-        found.append(compared(crowds.withColumn("own", F.col("share") == 0), best))
+        members = F.collect_list(F.struct("component", "few", *details.columns)).alias("members")
+        crowds = dealt.join(details, "vertex").groupBy("node", "share").agg(members)
+        found.append(compared(crowds.withColumn("own", F.col("share") == 0), samples is not None))
         large = level.where(heavy)
         if large.isEmpty():
             break
@@ -215,7 +247,7 @@ def mixed_pairs(nodes: DataFrame, groups: DataFrame, vertices: DataFrame, best:
     return reduce(DataFrame.union, found)
 
 
-def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False, similarity: int = SIMILARITY) -> DataFrame:
+def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False) -> DataFrame:
     """Groups of linked documents: doc_id, text_hash, n_shingles, component_id
     (the smallest id in the group) for every row of ``docs`` (doc_id, text)."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -239,20 +271,21 @@ def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False, similar
     texts = tables.stored(source.join(chosen, source["row"].eqNullSafe(chosen["row"])).select("vertex", "text").dropDuplicates(["vertex"]), "texts")
 
     best = stars.groupBy("a").agg(F.max_by("b", "likeness").alias("b"))
-    links = tables.stored(confirmed(best, texts, k, fold_case, similarity), "links")
+    links = tables.stored(confirmed(best, texts, k, fold_case), "links")
     groups = components(links)
 
     # What the stars left apart: other stars, and the best pair of each vertex in a mixed node.
     label = groups.select(F.col("vertex").alias("a"), F.col("component").alias("x")), groups.select(F.col("vertex").alias("b"), F.col("component").alias("y"))
     apart = stars.select("a", "b").join(label[0], "a", "left").join(label[1], "b", "left").where("coalesce(x, a) <> coalesce(y, b)").select("a", "b")
-    tried = tables.stored(in_order(apart.union(mixed_pairs(nodes, groups, vertices, best=True))), "tried")
-    links = tables.stored(links.union(confirmed(tried, texts, k, fold_case, similarity)), "links")
+    tried = tables.stored(in_order(apart.union(mixed_pairs(nodes, groups, vertices))), "tried")
+    links = tables.stored(links.union(confirmed(tried, texts, k, fold_case)), "links")
     groups = components(links)
     # Then every other promising pair between groups that are still apart.
-    rest = in_order(mixed_pairs(nodes, groups, vertices, best=False)).join(tried, ["a", "b"], "left_anti")
+    samples = tables.stored(samples_of(texts, k, fold_case), "samples")
+    rest = in_order(mixed_pairs(nodes, groups, vertices, samples)).join(tried, ["a", "b"], "left_anti")
     rest = tables.stored(rest, "rest")
     if not rest.isEmpty():
-        groups = components(links.union(confirmed(rest, texts, k, fold_case, similarity)))
+        groups = components(links.union(confirmed(rest, texts, k, fold_case)))
 
     members = rows.select("doc_id", "text_hash", "n_shingles", "vertex").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     lowest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
