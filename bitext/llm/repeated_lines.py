@@ -1,11 +1,11 @@
 """Removal of runs of lines that occurred in an earlier document.
 
-Lines are compared by hash. From every ``RUN`` lines in a row the smallest hash
-is selected (winnowing), so any two texts that share so many lines in a row
-select a common fingerprint in them. Each fingerprint leads back to its first
-place in the corpus; from there the match is extended line by line in both
-directions, and later runs of at least ``RUN`` lines are deleted. The first
-occurrence always stays.
+Lines are compared by hash. Every window of ``RUN`` lines in a row has a hash of
+its own, which leads to the window's first place in the corpus. Windows that
+have an earlier place are deleted, and together they cover every repeated run of
+at least ``RUN`` lines, wherever its single lines stood before. A text of fewer
+lines is a repeat if all of it stands in a row earlier. The first occurrence
+always stays.
 
 "Earlier" means a smaller id, then a smaller place in the text. Lines without
 a word neither match nor break a run, and stay. Rows that are equal in id and
@@ -47,25 +47,19 @@ def line_hashes(text: pa.Array) -> list[np.ndarray]:
     return [hashes[a:b] for a, b in zip(*(np.searchsorted(row, np.arange(len(bounds) - 1), side=s) for s in ("left", "right")))]
 
 
-def selected(hashes: np.ndarray, run: int) -> np.ndarray:
-    """Places of the smallest hash in every window of ``run`` lines, the last
-    of equal ones. A shorter text is one window."""
-    if not len(hashes):
-        return np.zeros(0, np.int64)
-    order = mix(hashes)
-    width = min(run, len(order))
-    view = np.lib.stride_tricks.sliding_window_view(order, width)
-    return np.unique(np.arange(len(view)) + width - 1 - view[:, ::-1].argmin(axis=1))
-
-
-def extended(lines: np.ndarray, at: int, source: np.ndarray, there: int) -> tuple[int, int]:
-    """The bounds in ``lines`` of the match around ``lines[at] == source[there]``."""
-    a = b = 0
-    while at - a > 0 and there - a > 0 and lines[at - a - 1] == source[there - a - 1]:
-        a += 1
-    while at + b < len(lines) and there + b < len(source) and lines[at + b] == source[there + b]:
-        b += 1
-    return at - a, at + b
+def windows(hashes: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of up to ``run`` lines: hash, start, end, and whether the
+    window is long enough for a repeat. A shorter text is one as a whole."""
+    marks, starts, ends, long = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    mark = np.zeros(len(hashes) + 1, np.uint64)
+    for width in range(1, min(run, len(hashes)) + 1):
+        start = np.arange(len(hashes) - width + 1)
+        mark = mix(mark[: len(start)] * np.uint64(3) + hashes[width - 1 :])
+        marks.append(mark)
+        starts.append(start)
+        ends.append(start + width)
+        long.append(np.full(len(start), width in (run, len(hashes))))
+    return tuple(map(np.concatenate, (marks, starts, ends, long)))
 
 
 def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
@@ -73,38 +67,21 @@ def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
     and the runs, as bounds among the lines with a word."""
     ship_by_value("bitext")
 
-    def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
-            lines = [h[h != 0] for h in line_hashes(rows.column("text"))]
+            found = [windows(h[h != 0], run) for h in line_hashes(rows.column("text"))]
+            row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+            mark, start, end, long = map(np.concatenate, zip(*found))
             yield pa.record_batch(
-                [rows.column("key"), pa.array([x.view(np.int64) for x in lines], pa.list_(pa.int64())), pa.array([selected(x, run) for x in lines], pa.list_(pa.int64()))],
-                names=["key", "lines", "places"],
+                [rows.column("key").take(pa.array(row)), pa.array(mark.view(np.int64)), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(long)],
+                names=["key", "mark", "start", "end", "long"],
             )
 
     kind = docs.schema["key"].dataType.simpleString()
-    lines = tables.stored(docs.select("key", "text").mapInArrow(fingerprints, f"key {kind}, lines array<long>, places array<long>"), "lines")
-    lines = lines.where("size(lines) > 0")
-    marks = lines.select("key", "lines", F.explode("places").alias("place")).select("key", "place", F.get("lines", F.col("place").cast("int")).alias("mark"))
-    first = marks.groupBy("mark").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = marks.join(first, "mark").where(F.struct("key", "place") > F.col("first"))
-    # One extension covers all marks of a document that lie equally far from the same source.
-    matches = later.groupBy("key", F.col("first.key").alias("source"), (F.col("first.place") - F.col("place")).alias("shift")).agg(F.collect_set("place").alias("places"))
-    own = lines.select("key", "lines").dropDuplicates(["key"])
-    both = matches.join(own, "key").join(own.select(F.col("key").alias("source"), F.col("lines").alias("source_lines")), "source")
-
-    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            runs = []
-            columns = (rows.column(c).to_pylist() for c in ("lines", "source_lines", "places", "shift"))
-            for mine, theirs, places, shift in zip(*columns):
-                found = {extended(mine, p, theirs, p + shift) for p in places}
-                runs.append([{"start": a, "end": b} for a, b in sorted(found) if b - a >= min(run, len(mine))])
-            yield pa.record_batch(
-                [rows.column("key"), pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], names=["key", "runs"]
-            )
-
-    spans = both.select("key", "lines", "source_lines", "places", "shift").mapInArrow(extend, f"key {kind}, runs array<struct<start:long,end:long>>")
-    return spans.where("size(runs) > 0").groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    marks = tables.stored(docs.select("key", "text").mapInArrow(marked, f"key {kind}, mark long, start int, end int, long boolean"), "marks")
+    first = marks.groupBy("mark").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"), F.max("long").alias("long"))
+    later = marks.where("long").join(first.where("n > 1 and long").select("mark", "first"), "mark").where(F.struct("key", "start") > F.col("first"))
+    return later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 
 
 def without(text: str, runs: list[dict]) -> tuple[str, int, int]:

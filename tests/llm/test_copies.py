@@ -143,13 +143,22 @@ def test_later_runs_of_lines_go(spark):
     assert (text[2], text[4], text[5], text[6], text[7]) == ("own a\nown b", "", "x\n\n\ny\n", None, "")
 
 
-def test_any_two_texts_with_a_common_run_select_a_common_line():
+def test_any_two_texts_with_a_common_run_share_its_window():
     draw = np.random.default_rng(5)
     for _ in range(300):
         run = draw.integers(1, 2**63, repeated_lines.RUN, dtype=np.uint64)
         a, b = (np.concatenate([draw.integers(1, 2**63, 4, dtype=np.uint64), run, draw.integers(1, 2**63, 3, dtype=np.uint64)]) for _ in range(2))
-        chosen = [set(x[repeated_lines.selected(x, repeated_lines.RUN)].tolist()) for x in (a, b)]
-        assert chosen[0] & chosen[1] & set(run.tolist())
+        marks = [{m: (s, e) for m, s, e, long in zip(*repeated_lines.windows(x, repeated_lines.RUN)) if long} for x in (a, b)]
+        shared = marks[0].keys() & marks[1].keys()
+        assert [marks[0][m] for m in shared] == [(4, 4 + repeated_lines.RUN)]
+
+
+def test_runs_go_though_each_of_their_lines_stood_alone_before(spark):
+    run = ["first common line", "second common line", "third common line"]
+    rows = [*enumerate(run), (5, "\n".join(["x", *run, "y"])), (6, "\n".join([*run, "z"])), (7, run[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", repeated_lines.document_key())
+    text = {r["doc_id"]: r["text"] for r in repeated_lines.remove_runs(docs).collect()}
+    assert text == dict(rows) | {6: "z", 7: ""}
 
 
 def test_empty_tables(spark, empty_folder):
