@@ -1,11 +1,12 @@
 """Removal of runs of lines that occurred in an earlier document.
 
-Lines are compared by hash. Every window of ``RUN`` lines in a row has a hash of
-its own, which leads to the window's first place in the corpus. Windows that
-have an earlier place are deleted, and together they cover every repeated run of
-at least ``RUN`` lines, wherever its single lines stood before. A text of fewer
-lines is a repeat if all of it stands in a row earlier. The first occurrence
-always stays.
+Lines are compared by hash. ``RUN`` lines in a row count as a repeat, and fewer
+if they have ``LONG`` words together, as a paragraph often is a single line.
+Every such window has a hash of its own, which leads to the window's first place
+in the corpus. Windows that have an earlier place are deleted, and together they
+cover every repeated run, wherever its single lines stood before. A text of
+fewer lines and words is a repeat if all of it stands in a row earlier. The first
+occurrence always stays.
 
 "Earlier" means a smaller id, then a smaller place in the text. Lines without
 a word neither match nor break a run, and stay. Rows that are equal in id and
@@ -26,12 +27,12 @@ from bitext.llm import tables
 from bitext.llm.words import mix, range_hashes, slices, utf8
 from bitext.sources.shipping import ship_by_value
 
-#: Lines in a row that count as a repeated run.
-RUN = 3
+#: Lines in a row that count as a repeated run, and words that make fewer lines count as well.
+RUN, LONG = 3, 50
 
 
-def line_hashes(text: pa.Array) -> list[np.ndarray]:
-    """A hash of every line of each text, 0 where it has no word."""
+def line_hashes(text: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A hash and the number of words of every line with a word, for each text."""
     data, bounds = utf8(text)
     blank = np.isin(data, [9, 10, 11, 12, 13, 32])
     start = np.sort(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1]))  # an empty text has one line
@@ -41,24 +42,29 @@ def line_hashes(text: pa.Array) -> list[np.ndarray]:
     breaks = np.zeros(len(start), np.int64)
     inner = (end > start) & (end > 0)
     breaks[inner] = data[end[inner] - 1] == 10
-    letters = np.concatenate([[0], np.cumsum(~blank)])
-    hashes = range_hashes(data, start, end - breaks) | np.uint64(1)
-    hashes[letters[end] == letters[start]] = 0
-    return [hashes[a:b] for a, b in zip(*(np.searchsorted(row, np.arange(len(bounds) - 1), side=s) for s in ("left", "right")))]
+    begins = ~blank
+    begins[1:] &= blank[:-1]
+    begins[start[start < end]] = ~blank[start[start < end]]
+    counts = np.concatenate([[0], np.cumsum(begins)])
+    words = counts[end] - counts[start]
+    hashes = range_hashes(data, start, end - breaks)
+    row, hashes, words = (x[words > 0] for x in (row, hashes, words))
+    return [(hashes[a:b], words[a:b]) for a, b in zip(*(np.searchsorted(row, np.arange(len(bounds) - 1), side=s) for s in ("left", "right")))]
 
 
-def windows(hashes: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def windows(hashes: np.ndarray, words: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All windows of up to ``run`` lines: hash, start, end, and whether the
-    window is long enough for a repeat. A shorter text is one as a whole."""
+    window is long enough for a repeat, by its lines or its ``words``. A shorter
+    text is one as a whole."""
     marks, starts, ends, long = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-    mark = np.zeros(len(hashes) + 1, np.uint64)
+    mark, total = np.zeros(len(hashes) + 1, np.uint64), np.concatenate([[0], np.cumsum(words)])
     for width in range(1, min(run, len(hashes)) + 1):
         start = np.arange(len(hashes) - width + 1)
         mark = mix(mark[: len(start)] * np.uint64(3) + hashes[width - 1 :])
         marks.append(mark)
         starts.append(start)
         ends.append(start + width)
-        long.append(np.full(len(start), width in (run, len(hashes))))
+        long.append((total[width:] - total[:-width] >= LONG) | (width in (run, len(hashes))))
     return tuple(map(np.concatenate, (marks, starts, ends, long)))
 
 
@@ -69,7 +75,7 @@ def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
 
     def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
-            found = [windows(h[h != 0], run) for h in line_hashes(rows.column("text"))]
+            found = [windows(*lines, run) for lines in line_hashes(rows.column("text"))]
             row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             mark, start, end, long = map(np.concatenate, zip(*found))
             yield pa.record_batch(

@@ -148,7 +148,7 @@ def test_any_two_texts_with_a_common_run_share_its_window():
     for _ in range(300):
         run = draw.integers(1, 2**63, repeated_lines.RUN, dtype=np.uint64)
         a, b = (np.concatenate([draw.integers(1, 2**63, 4, dtype=np.uint64), run, draw.integers(1, 2**63, 3, dtype=np.uint64)]) for _ in range(2))
-        marks = [{m: (s, e) for m, s, e, long in zip(*repeated_lines.windows(x, repeated_lines.RUN)) if long} for x in (a, b)]
+        marks = [{m: (s, e) for m, s, e, long in zip(*repeated_lines.windows(x, np.ones(len(x), int), repeated_lines.RUN)) if long} for x in (a, b)]
         shared = marks[0].keys() & marks[1].keys()
         assert [marks[0][m] for m in shared] == [(4, 4 + repeated_lines.RUN)]
 
@@ -161,6 +161,15 @@ def test_runs_go_though_each_of_their_lines_stood_alone_before(spark):
     assert text == dict(rows) | {6: "z", 7: ""}
 
 
+def test_long_passages_of_few_lines_go(spark):
+    long, half, other = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 50), ("b", 25), ("c", 25)))
+    short = " ".join(f"d{i}" for i in range(49))
+    rows = [(1, f"x\n{long}\ny\n{half}\n{other}\nz\n{short}"), (2, f"own\n{long}\nend"), (3, f"own 3\n{half}\n\n{other}"), (4, f"own 4\n{short}\n{half}\nend 4")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", repeated_lines.document_key())
+    text = {r["doc_id"]: r["text"] for r in repeated_lines.remove_runs(docs).collect()}
+    assert text == dict(rows) | {2: "own\nend", 3: "own 3\n"}
+
+
 def test_empty_tables(spark, empty_folder):
     for job in (
         fingerprints.fingerprint_documents,
