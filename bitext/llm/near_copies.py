@@ -249,7 +249,9 @@ def mixed_pairs(nodes: DataFrame, groups: DataFrame, vertices: DataFrame, sample
 
 def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False) -> DataFrame:
     """Groups of linked documents: doc_id, text_hash, n_shingles, component_id
-    (the smallest id in the group) for every row of ``docs`` (doc_id, text)."""
+    (the smallest id in the group) and component for every row of ``docs``
+    (doc_id, text). Ids may be null or repeated; ``component`` is the group's own
+    key, null for a text without words."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     rows = tables.stored(sketches(docs, k, fold_case), "sketches")
@@ -290,7 +292,7 @@ def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False) -> Data
     members = rows.select("doc_id", "text_hash", "n_shingles", "vertex").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     lowest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(lowest, "component", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component"
     )
 
 

@@ -50,8 +50,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
     groups = near_copies.similar_groups(docs.select("doc_id", "text"))
-    # Texts without words are in no group; each stands for itself.
-    group = F.struct("component_id", F.when(F.col("n_shingles") == 0, F.col("text_hash")).alias("alone"))
+    # Texts without words are in no group; each row stands for itself.
+    group = F.struct("component", F.when(F.col("component").isNull(), F.struct("doc_id", "text_hash")).alias("alone"))
     one = groups.groupBy(group.alias("group")).agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept")
     rows = docs.select(
         F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")).alias("kept"), _others(docs), "text"

@@ -150,3 +150,15 @@ def test_pipeline_stages_keep_the_columns(spark, folder, empty_folder, documents
     assert {0, 5, 110} <= left and not {100, 101, 200, 201, 203} & left
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == len(left)
     assert corpus_pipeline.run(spark, empty_folder).count() == 0
+
+
+def test_near_copy_stage_keeps_different_texts_whatever_their_ids(spark, folder):
+    import corpus_pipeline
+
+    texts = {name: " ".join(f"{name}{i}" for i in range(30)) for name in "abcdef"}
+    ids = {"a": None, "b": None, "c": None, "d": 1, "e": 1, "f": 2}
+    rows = [(ids[name], text) for name, text in texts.items()]
+    copies = [(None, texts["a"]), (None, texts["b"] + " end"), (1, texts["d"]), (3, texts["e"] + " end")]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    kept = [r["text"].removesuffix(" end") for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, folder).collect()]
+    assert sorted(kept) == sorted(texts.values())
