@@ -99,6 +99,20 @@ def test_pages_give_their_article(spark, marks):
     assert {r["page_id"]: r["text"] for r in found.collect()} == expected
 
 
+def test_texts_of_few_pages_and_marked_content_are_no_template(spark):
+    page = "<body><{tag}><h1>Dish {i}</h1><h2>Ingredients</h2><p>Text {i}</p>{more}</{tag}><p class=rights>All rights kept</p></body>"
+    rows, expected = [], {}
+    for tag, host in (("article", "a"), ("div", "b")):
+        for i in [0, 0, 0, 0, *range(1, 8)]:
+            more = "<blockquote>Only here</blockquote>" * (i == 0)
+            rows.append((len(rows), host, page.format(tag=tag, i=i, more=more)))
+            heading = ["Ingredients"] * (tag == "article")  # elsewhere it looks like any text of the template
+            expected[len(rows) - 1] = "\n".join([f"Dish {i}", *heading, f"Text {i}", *["Only here"] * (i == 0)])
+    pages = spark.createDataFrame(rows, "page_id long, host string, html string").repartition(4)
+    found = main_text.extract(pages, main_text.learn_templates(pages))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == expected
+
+
 def test_trees_are_matched_in_order():
     def tree(label, *children):
         return [label, 0, 1, list(children)]
