@@ -45,10 +45,10 @@ TREES = 8
 LEVELS = 6
 #: Comparisons by sketch in a node above which it branches, and members of its largest group per task.
 WORK, SHARE = 4_000_000, 20_000
-#: Sketches below this share of equal minima are taken as unlike: three standard errors under 0.8.
-PROMISING = 0.725
-#: Smallest shingle hashes in a sample. Smaller sets are whole in it, so that their similarity is exact.
-SAMPLE = 256
+#: Sketches below this share of equal minima are taken as unlike. A pair at 0.8 falls below it with a chance of 2e-6, about that of the trees.
+PROMISING = 0.679
+#: Smallest shingle hashes in a sample, and the share of common ones with the same chance. Smaller sets are whole in it, so that their similarity is exact.
+SAMPLE, SAMPLED = 512, 0.716
 
 
 def sets_of(texts: pa.Array, k: int, fold_case: bool) -> list[np.ndarray]:
@@ -117,7 +117,7 @@ def may_reach(x: np.ndarray, y: np.ndarray) -> bool:
         x, y = (s[: np.searchsorted(s, min(full), side="right")] for s in (x, y))
     common = len(np.intersect1d(x, y))
     # One hundredth of slack for hashes that meet in 32 bits.
-    return common >= (PROMISING if full else SIMILARITY / 100 - 0.01) * (len(x) + len(y) - common)
+    return common >= (SAMPLED if full else SIMILARITY / 100 - 0.01) * (len(x) + len(y) - common)
 
 
 def promising(pairs: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fingerprints, near copies, repeated lines and repeated passages by brute force."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -82,6 +83,15 @@ def test_chains_and_large_groups_of_near_copies(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == groups(made, 5, False)
 
 
+def test_screens_miss_as_few_pairs_as_the_trees():
+    def missed(n, least):
+        return sum(math.comb(n, k) * 0.8**k * 0.2 ** (n - k) for k in range(n + 1) if k < least * n)
+
+    trees = (1 - near_copies.SIMILARITY / 100) ** near_copies.TREES
+    assert missed(near_copies.MINIMA, near_copies.PROMISING) <= trees
+    assert missed(near_copies.SAMPLE, near_copies.SAMPLED) <= trees
+
+
 def passages(texts, n=repeated_passages.LENGTH):
     count = Counter(t[i : i + n] for t in texts.values() for i in range(len(t) - n + 1))
     out = {}
