@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bitext.sources.store import remove_own
 from bitext.sources.workspace import fresh_dir
 
+#: Tasks over which the rows of one key are spread in a join.
+SPREAD = 16
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -17,3 +22,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Rounds:
+    """Tables of an iteration, of which only the last is kept."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path = spark, fresh_dir(spark, "llm", name)
+        self.made = 0
+
+    def next(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the table before, then remove that one."""
+        df.write.parquet(f"{self.path}/{self.made}")
+        if self.made:
+            remove_own(self.spark, f"{self.path}/{self.made - 1}")
+        self.made += 1
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{self.made - 1}")
+
+
+def attach(rows: DataFrame, facts: DataFrame, key: str, by: Column) -> DataFrame:
+    """``rows`` with the columns of ``facts``, which has one row for each ``key``
+    at most; nulls are equal. Each fact stands in ``SPREAD`` places, among which
+    ``by`` deals the rows, so that no task gets all rows of a frequent key."""
+    places = facts.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread = places.select(F.struct(key, "_place").alias("_at"), *(c for c in facts.columns if c != key))
+    dealt = rows.withColumn("_from", F.struct(F.col(key), F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int")))
+    return dealt.join(spread, F.col("_from").eqNullSafe(F.col("_at")), "left").drop("_from", "_at")
