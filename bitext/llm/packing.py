@@ -6,9 +6,9 @@ length alone leaves some sequences far dearer than others. Here every part
 has the estimated cost ``n + attention * n * n``; parts go, longest first, to
 the cheapest sequence that still has room.
 
-Parts are dealt out evenly over the partitions, and each partition packs
-blocks of bounded size on its own, so no task holds more than one block. In a
-block there are just enough sequences for its tokens: when a part fits
+Parts are dealt out evenly over partitions of like size, of which a small table
+has few, and each partition packs blocks of bounded size on its own, so no task
+holds more than one block. In a block there are just enough sequences for its tokens: when a part fits
 nowhere it is cut to fill the emptiest sequence. Padding is therefore less
 than one sequence per block.
 
@@ -146,7 +146,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, attention: float = 1 / CAP
     its offset there. Offsets leave no gap.
     """
     ship_by_value("bitext")
-    partitions = partitions or int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
         block, tokens = [], 0
@@ -175,7 +174,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, attention: float = 1 / CAP
                 yield _batch(out[at : at + 2000], ["doc_id", "start", "length"], ["doc_tokens", "sequence_id", "offset"])
 
     # Even dealing keeps every partition alike whatever the ids; sorting makes a repeated task pack alike.
-    dealt = pieces.repartition(partitions).sortWithinPartitions(F.xxhash64("doc_id", "start"), "doc_id", "start", "ids")
+    dealt = pieces.repartition(partitions) if partitions else pieces.hint("rebalance")
+    dealt = dealt.sortWithinPartitions(F.xxhash64("doc_id", "start"), "doc_id", "start", "ids")
     return dealt.mapInArrow(packed, PACKED)
 
 

@@ -6,7 +6,8 @@ Every such window has a hash of its own, which leads to the window's first place
 in the corpus. Windows that have an earlier place are deleted, and together they
 cover every repeated run, wherever its single lines stood before. A text of
 fewer lines and words is a repeat if all of it stands in a row earlier. The first
-occurrence always stays.
+occurrence always stays: in its own document, a window repeats it only from
+where it ends, so lines that alternate don't take themselves out.
 
 "Earlier" means a smaller id, then a smaller place in the text. Lines without
 a word neither match nor break a run, and stay. Rows that are equal in id and
@@ -86,7 +87,8 @@ def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
     kind = docs.schema["key"].dataType.simpleString()
     marks = tables.stored(docs.select("key", "text").mapInArrow(marked, f"key {kind}, mark long, start int, end int, long boolean"), "marks")
     first = marks.groupBy("mark").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"), F.max("long").alias("long"))
-    later = marks.where("long").join(first.where("n > 1 and long").select("mark", "first"), "mark").where(F.struct("key", "start") > F.col("first"))
+    again = (F.col("key") > F.col("first.key")) | (F.col("key") == F.col("first.key")) & (2 * F.col("start") >= F.col("first.start") + F.col("end"))
+    later = marks.where("long").join(first.where("n > 1 and long").select("mark", "first"), "mark").where(again)
     return later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 
 

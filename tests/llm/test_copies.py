@@ -197,3 +197,38 @@ def test_repeated_rows_and_null_ids(spark):
     assert len(found) == 4
     keyed = docs.select("doc_id", repeated_passages.row_id().alias("id"), "text")
     assert repeated_passages.remove_passages(keyed).where(F.col("n_removed") == 0).count() == 4
+
+
+def without_later_runs(texts, run=repeated_lines.RUN, long=repeated_lines.LONG):
+    """The same rule over all windows, text by text in the order of ids."""
+    lines = {i: [x for x in (t or "").split("\n") if x.strip(" \t\r\v\f")] for i, t in texts.items()}
+    first, gone = {}, {i: set() for i in texts}
+    for i in sorted(texts):
+        for n in range(1, min(run, len(lines[i])) + 1):
+            for at in range(len(lines[i]) - n + 1):
+                window = lines[i][at : at + n]
+                enough = n in (run, len(lines[i])) or sum(len(re.findall(r"[^\x20\x09-\x0D]+", x)) for x in window) >= long
+                there = first.setdefault(tuple(window), (i, at))
+                if enough and (there[0] < i or there[1] + n <= at):
+                    gone[i] |= set(range(at, at + n))
+    out = {}
+    for i, t in texts.items():
+        place, kept = 0, []
+        for line in (t or "").split("\n"):
+            word = bool(line.strip(" \t\r\v\f"))
+            if not (word and place in gone[i]):
+                kept.append(line)
+            place += word
+        out[i] = None if t is None else "\n".join(kept)
+    return out
+
+
+def test_repeated_lines_equal_brute_force(spark, corpus):
+    """Also on lines that alternate, where a run overlaps its own copy."""
+    draw = random.Random(6)
+    made = corpus | {i: "\n".join(draw.choices("abcd"[: 2 + i % 3], k=draw.randrange(12))) for i in range(300, 360)}
+    made |= {400: "p\nq\np\nq\np", 401: "r\ns\nt\nr\ns\nt"}
+    docs = spark.createDataFrame(list(made.items()), "doc_id long, text string").withColumn("key", repeated_lines.document_key())
+    found = {r["doc_id"]: r["text"] for r in repeated_lines.remove_runs(docs).collect()}
+    assert found == without_later_runs(made)
+    assert (found[400], found[401]) == (made[400], "r\ns\nt")
