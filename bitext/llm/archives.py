@@ -254,7 +254,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives under ``path``: type, id, url, refers_to,
     digest, payload_bytes and payload. Revisits have no payload of their own, but
     the size and the digest of the one they stand for."""
-    found = tables.stored(candidates(spark, path), "places")
+    found = tables.stored(candidates(spark, path), "places", compression="zstd")
     places = tables.stored(chained(found), "chain")
     hops = tables.stored(chain_hops(places), "hops")
     parts = tables.stored(scattered(places, hops, reached(hops)), "parts")

@@ -45,6 +45,8 @@ TREES = 8
 LEVELS = 6
 #: Comparisons by sketch in a node above which it branches, and members of its largest group per task.
 WORK, SHARE = 4_000_000, 20_000
+#: Edges for each task that spreads labels.
+TASK_EDGES = 500_000
 #: Sketches below this share of equal minima are taken as unlike. A pair at 0.8 falls below it with a chance of 2e-6, about that of the trees.
 PROMISING = 0.679
 #: Smallest shingle hashes in a sample, and the share of common ones with the same chance. Smaller sets are whole in it, so that their similarity is exact.
@@ -109,15 +111,31 @@ def samples_of(texts: DataFrame, k: int, fold_case: bool) -> DataFrame:
     return texts.select("vertex", "text").mapInArrow(run, "vertex long, sample binary")
 
 
-def may_reach(x: np.ndarray, y: np.ndarray) -> bool:
-    """Whether two sets can be similar enough, by their samples. Both are cut
-    where the shorter-reaching one ends."""
-    full = [s[-1] for s in (x, y) if len(s) == SAMPLE]
-    if full:
-        x, y = (s[: np.searchsorted(s, min(full), side="right")] for s in (x, y))
-    common = len(np.intersect1d(x, y))
-    # One hundredth of slack for hashes that meet in 32 bits.
-    return common >= (SAMPLED if full else SIMILARITY / 100 - 0.01) * (len(x) + len(y) - common)
+class Samples:
+    """The samples of a node's members, to compare one with many at a time."""
+
+    def __init__(self, samples: list[bytes]):
+        self.size = np.array([len(s) // 4 for s in samples])
+        self.hash = np.full((len(samples), SAMPLE), 2**32 - 1, "<u4")
+        self.hash[np.arange(SAMPLE) < self.size[:, None]] = np.frombuffer(b"".join(samples), "<u4")
+        known, number = np.unique(self.hash, return_inverse=True)
+        self.number = number.reshape(self.hash.shape).astype(np.int32)
+        self.seen = np.zeros(len(known), bool)
+        full = self.size == SAMPLE
+        self.last = np.where(full, self.hash[:, -1], 2**32 - 1)
+
+    def may_reach(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Which of the ``others`` can be similar enough to the set of ``one``.
+        Two samples are cut where the shorter-reaching one ends."""
+        self.seen[self.number[one, : self.size[one]]] = True
+        here = np.arange(SAMPLE) < self.size[others, None]
+        common = (self.seen[self.number[others]] & here).sum(axis=1)
+        self.seen[self.number[one]] = False
+        end = np.minimum(self.last[one], self.last[others])
+        either = np.searchsorted(self.hash[one, : self.size[one]], end, side="right") + ((self.hash[others] <= end[:, None]) & here).sum(axis=1) - common
+        # One hundredth of slack for hashes that meet in 32 bits.
+        cut = (self.size[one] == SAMPLE) | (self.size[others] == SAMPLE)
+        return common >= np.where(cut, SAMPLED, SIMILARITY / 100 - 0.01) * either
 
 
 def promising(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -150,7 +168,7 @@ def compared(groups: DataFrame, sampled: bool) -> DataFrame:
                 vertex, component = (fields.field(c).to_numpy() for c in ("vertex", "component"))
                 few = np.flatnonzero(fields.field("few").to_numpy(zero_copy_only=False))
                 sketch = np.frombuffer(b"".join(fields.field("sketch").to_pylist()), np.uint8).reshape(-1, MINIMA)
-                samples = [np.frombuffer(s, "<u4") for s in fields.field("sample").to_pylist()] if sampled else []
+                samples = Samples(fields.field("sample").to_pylist()) if sampled else None
                 order = np.full(len(vertex), len(vertex))
                 order[few] = np.arange(len(few)) if own else -1
                 step = max(1, (1 << 25) // sketch.size)
@@ -164,8 +182,9 @@ def compared(groups: DataFrame, sampled: bool) -> DataFrame:
                         top = np.where(like, agree, -1).argmax(axis=1)
                         like &= np.arange(len(vertex)) == top[:, None]
                     i, j = np.nonzero(like)
-                    if sampled:
-                        near = np.array([may_reach(samples[a], samples[b]) for a, b in zip(some[i], j)], bool)
+                    if samples:
+                        near = [samples.may_reach(some[a], j[i == a]) for a in np.unique(i)]
+                        near = np.concatenate([np.zeros(0, bool), *near])
                         i, j = i[near], j[near]
                     if len(i):
                         yield pa.record_batch([pa.array(vertex[some[i]]), pa.array(vertex[j])], names=["a", "b"])
@@ -197,12 +216,15 @@ def components(edges: DataFrame) -> DataFrame:
     vertex, component. Labels spread along edges and then jump to their own
     label, so long chains take few steps."""
     both = tables.stored(edges.union(edges.select("b", "a")).distinct(), "edges")
-    labels = tables.stored(both.groupBy(F.col("a").alias("vertex")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "labels")
+    tasks = 1 + both.count() // TASK_EDGES
+    labels = both.groupBy(F.col("a").alias("vertex")).agg(F.least(F.min("b"), F.col("a")).alias("component"))
+    labels = tables.stored(labels.coalesce(tasks), "labels")
     while True:
         heard = both.join(labels.withColumnRenamed("vertex", "b"), "b").groupBy(F.col("a").alias("vertex")).agg(F.min("component").alias("heard"))
         near = labels.join(heard, "vertex").select("vertex", F.least("component", "heard").alias("near"), F.col("component").alias("old"))
         far = labels.select(F.col("vertex").alias("near"), F.col("component").alias("far"))
-        new = tables.stored(near.join(far, "near").select("vertex", F.least("near", "far").alias("component"), "old"), "labels")
+        new = near.join(far, "near").select("vertex", F.least("near", "far").alias("component"), "old")
+        new = tables.stored(new.coalesce(tasks), "labels")
         settled = new.where("component <> old").isEmpty()
         labels = new.drop("old")
         if settled:
@@ -233,10 +255,7 @@ def mixed_pairs(nodes: DataFrame, groups: DataFrame, vertices: DataFrame, sample
         few = F.col("component") != F.col("main")
         shares = F.ceil(F.col("most") / SHARE).cast("int")
         to = F.when(few, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(F.pmod(F.xxhash64("vertex"), shares).cast("int")))
-        dealt = level.where(~heavy).select("node", "vertex", "component", few.alias("few"), F.explode(to).alias("share"))
-        members = F.collect_list(F.struct("component", "few", *details.columns)).alias("members")
-        crowds = dealt.join(details, "vertex").groupBy("node", "share").agg(members)
-        found.append(compared(crowds.withColumn("own", F.col("share") == 0), samples is not None))
+        found.append(level.where(~heavy).select("node", "vertex", "component", few.alias("few"), F.explode(to).alias("share")))
         large = level.where(heavy)
         if large.isEmpty():
             break
@@ -244,7 +263,9 @@ def mixed_pairs(nodes: DataFrame, groups: DataFrame, vertices: DataFrame, sample
         at = F.pmod(F.xxhash64("node", "turn"), F.lit(TOKENS - TREES)).cast("int") + TREES
         children = large.select("vertex", "component", "node", turn).join(vertices.select("vertex", "tokens"), "vertex")
         level = children.select("vertex", "component", child(F.col("node"), at).alias("node"))
-    return reduce(DataFrame.union, found)
+    members = F.collect_list(F.struct("component", "few", *details.columns)).alias("members")
+    crowds = reduce(DataFrame.union, found).join(details, "vertex").groupBy("node", "share").agg(members)
+    return compared(crowds.withColumn("own", F.col("share") == 0), samples is not None)
 
 
 def similar_groups(docs: DataFrame, k: int = 5, fold_case: bool = False) -> DataFrame:
