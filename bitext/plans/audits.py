@@ -61,6 +61,13 @@ def extra_text(current: DataFrame) -> DataFrame:
     )
 
 
+def audit_faults(eng: str, translated: str) -> F.Column:
+    """Which of ``empty``, ``extra_text`` and ``number_changed`` an output shows."""
+    extra = (content_lines(translated) > 1) | has_marker(translated)
+    found = {"empty": is_blank(translated), "extra_text": extra, "number_changed": number_tokens(eng) != number_tokens(translated)}
+    return F.array_compact(F.array(*(F.when(fault, F.lit(name)) for name, fault in found.items())))
+
+
 def register_counts(current: DataFrame) -> DataFrame:
     counts = current.groupBy("system", register_label("translated").alias("register")).agg(F.count(F.lit(1)).alias("rows"))
     # One row per (system, register): the window sorts at most three rows a system.

@@ -340,7 +340,8 @@ def upsert_hypotheses_job(spark: SparkSession, source_dir: str, table_dir: str |
     """Merge outputs into the current-outputs table by (item_id, system)."""
     table = output_dir(spark, "current_outputs", source_dir, table_dir)
     new_rows = outputs if outputs is not None else read_table(spark, source_dir, "hypotheses")
-    return store.merge_into(new_rows, table, HYPOTHESES, upsert_hypotheses)
+    store.append_changes(new_rows, table, HYPOTHESES, upsert_hypotheses)
+    return upsert_hypotheses(store.read_batches(spark, table, HYPOTHESES))
 
 
 def evaluate_results_table(

@@ -273,7 +273,8 @@ def upsert_corpus_deliveries(
     """
     table = output_dir(spark, "corpus_snapshot", source_dir, snapshot_dir)
     new_rows = deliveries if deliveries is not None else _corpus(spark, source_dir)
-    return store.merge_into(new_rows, table, CORPUS_ROWS, upsert_corpus)
+    store.append_changes(new_rows, table, CORPUS_ROWS, upsert_corpus)
+    return upsert_corpus(store.read_batches(spark, table, CORPUS_ROWS))
 
 
 def prepare_current_corpus(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

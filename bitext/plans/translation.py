@@ -2,8 +2,8 @@
 with restart, translating the test set into the outputs table, and the
 translate-then-score chain.
 
-Work is committed in batches. Distinct keys are assigned to a batch by
-``pmod(xxhash64(key), batches)``; each batch's replies are written as their
+Work is committed in batches of about ``COMMIT_ROWS`` replies. Distinct keys are
+assigned to a batch by hash; each batch's replies are written as their
 own Parquet folder and count once Spark's committer has marked it done.
 A restarted run reads the committed batches, translates only keys that
 have none, and ignores folders a stopped run left half written. The final
@@ -15,17 +15,21 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bitext.functions.prompts import DEFAULT_INSTRUCTIONS, DEFAULT_TEMPLATE, ChatTemplate, chat_messages, chat_render
-from bitext.functions.text import code_points, is_blank, normalize_text
+from bitext.functions.text import WS_CLASS, code_points, is_blank, normalize_text
 from bitext.operators.inference import DEFAULT_CONFIG, GenerationConfig, generate, row_seed, trim_ws
+from bitext.operators.joins import attach
 from bitext.operators.tokenize import ByteTokenizer, completion_ids, decode
 from bitext.operators.upsert import upsert_hypotheses
+from bitext.plans.audits import audit_faults
 from bitext.plans.common import log, output_dir, sql_blank
 from bitext.plans.evaluation import evaluation, joined_outputs
 from bitext.sources import store
@@ -34,14 +38,9 @@ from bitext.sources.workspace import fresh_dir
 
 REPLIES = T.StructType([T.StructField("note_id", T.LongType()), T.StructField("translated", T.StringType())])
 NOTE_OUTPUT = T.StructType(NOTES.fields + [T.StructField("translated", T.StringType())])
-TODO = T.StructType(
-    [
-        T.StructField("note_id", T.LongType()),
-        T.StructField("prompt", T.StringType()),
-        T.StructField("seed", T.LongType()),
-        T.StructField("batch", T.IntegerType()),
-    ]
-)
+SENTENCE_REPLIES = T.StructType([T.StructField("sentence", T.StringType()), T.StructField("translated", T.StringType())])
+#: Replies that a stopped run can lose at most: a few minutes' work for a hundred model replicas.
+COMMIT_ROWS = 2000
 
 
 # ---------------------------------------------------------------- frames
@@ -84,8 +83,8 @@ def completions(df: DataFrame, ids: str = "ids", prompt_len: str = "prompt_len",
 # ---------------------------------------------------------------- batched translation
 
 
-def _batch_of(key: str, batches: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(batches))
+def _batch_count(rows: DataFrame, commit_rows: int) -> int:
+    return max(1, math.ceil(rows.count() / commit_rows))
 
 
 def translate_notes_into(
@@ -93,43 +92,45 @@ def translate_notes_into(
     replies_table: str,
     factory,
     seed: int = 0,
-    batches: int = 8,
+    batches: int | None = None,
     batch_size: int = 16,
     partitions: int | None = None,
     config: GenerationConfig = DEFAULT_CONFIG,
     instructions: str = DEFAULT_INSTRUCTIONS,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     stop_after: int | None = None,
-    seed_key: Column | str = "note_id",
+    key: str = "note_id",
+    seed_key: Column | str | None = None,
+    commit_rows: int = COMMIT_ROWS,
 ) -> int:
-    """Translate every note without a committed reply, one batch at a time.
+    """Translate the ``text`` of every ``key`` without a committed reply, one
+    batch at a time.
 
-    Returns the number of batches committed by this call. ``stop_after``
-    ends the run after that many batches, as an operator would stop a job.
+    Returns the number of batches committed by this call. ``batches`` sets their
+    number in place of ``commit_rows``. ``stop_after`` ends the run after that many
+    batches, as an operator would stop a job.
     """
     spark = notes.sparkSession
-    done = store.read_batches(spark, replies_table, REPLIES).select("note_id")
-    todo = (
-        notes.where(F.col("text").isNotNull())
-        .dropDuplicates(["note_id"])
-        .join(done, "note_id", "left_anti")
-    )
+    replies_schema = T.StructType([notes.schema[key], REPLIES["translated"]])
+    done = store.read_batches(spark, replies_table, replies_schema).select(key)
+    todo = notes.where(F.col("text").isNotNull()).dropDuplicates([key]).join(done, key, "left_anti")
+    batches = batches or _batch_count(todo, commit_rows)
     todo = note_prompts(todo, instructions, template).select(
-        "note_id", "prompt", row_seed(seed, seed_key).alias("seed"), _batch_of("note_id", batches).alias("batch")
+        key, "prompt", row_seed(seed, seed_key if seed_key is not None else key).alias("seed"), F.pmod(F.xxhash64(key), F.lit(batches)).cast("int").alias("batch")
     )
     # The notes still to translate are written once, partitioned by batch,
     # so each batch job reads only its own partition.
     run = uuid.uuid4().hex[:12]
     staged = f"{replies_table}_todo/run={run}"
     todo.write.partitionBy("batch").parquet(staged)
-    todo = spark.read.schema(TODO).parquet(staged)
+    todo = spark.read.schema(todo.schema).parquet(staged)
     committed = 0
     for b in range(batches):
         if stop_after is not None and committed >= stop_after:
             break
         part = todo.where(F.col("batch") == b)
-        replies = generate(part, "note_id", "prompt", "seed", factory, config, batch_size, partitions)
-        out = replies.select("note_id", trim_ws("reply").alias("translated"))
+        replies = generate(part, key, "prompt", "seed", factory, config, batch_size, partitions)
+        out = replies.select(key, trim_ws("reply").alias("translated"))
         out.write.mode("errorifexists").parquet(store.batch_path(replies_table, f"{b:05d}-{run}"))
         committed += 1
     store.remove_own(spark, staged)
@@ -149,17 +150,14 @@ def translate_notes(
     source_dir: str,
     factory,
     out_dir: str | None = None,
-    seed: int = 0,
-    batches: int = 8,
-    batch_size: int = 16,
-    partitions: int | None = None,
-    config: GenerationConfig = DEFAULT_CONFIG,
+    **kwargs,
 ) -> DataFrame:
     """Translate all notes (resuming any earlier run into ``out_dir``) and
-    write the final table: every note row with ``translated``."""
+    write the final table: every note row with ``translated``. Settings are
+    those of ``translate_notes_into``."""
     base = out_dir or output_dir(spark, "note_translation", source_dir)
     notes = read_table(spark, source_dir, "notes")
-    translate_notes_into(notes, f"{base}/replies", factory, seed, batches, batch_size, partitions, config)
+    translate_notes_into(notes, f"{base}/replies", factory, **kwargs)
     final = attach_replies(notes, store.read_batches(spark, f"{base}/replies", REPLIES))
     final.write.mode("overwrite").parquet(f"{base}/final")
     return spark.read.schema(NOTE_OUTPUT).parquet(f"{base}/final")
@@ -171,6 +169,54 @@ def resume_note_translation(spark: SparkSession, source_dir: str, factory, out_d
     return translate_notes(spark, source_dir, factory, out_dir=out_dir, **kwargs)
 
 
+# ---------------------------------------------------------------- sentence by sentence
+
+# White space between sentences: a whole run at either end of the text, after a
+# full stop, exclamation or question mark, or with a line break in it.
+SENTENCE_BREAK = rf"\A{WS_CLASS}+|{WS_CLASS}+\z|(?<=[.!?]){WS_CLASS}+|(?<!{WS_CLASS}){WS_CLASS}*[\n\r]{WS_CLASS}*"
+
+
+def sentences(text: Column | str) -> Column:
+    """The sentences of a text in order, each with the ``gap`` before it, which
+    is empty for the first."""
+    text = F.col(text) if isinstance(text, str) else text
+    parts = F.filter(F.split(text, SENTENCE_BREAK, -1), lambda s: s != "")
+    gaps = F.regexp_extract_all(text, F.lit(SENTENCE_BREAK), 0)
+    first = F.when(text.rlike(f"\\A{WS_CLASS}"), 2).otherwise(1)
+    inner = F.concat(F.array(F.lit("")), F.slice(gaps, first, F.greatest(F.size(parts) - 1, F.lit(0))))
+    return F.transform(parts, lambda s, i: F.struct(F.get(inner, i).alias("gap"), s.alias("sentence")))
+
+
+def sentence_translations(notes: DataFrame, replies: DataFrame) -> DataFrame:
+    """Every note row with the ``replies`` to its sentences in place of them, and
+    the number of sentences."""
+    found = notes.dropDuplicates(["note_id"]).select("note_id", F.posexplode(sentences("text"))).select("note_id", "pos", "col.*")
+    done = attach(found, replies, "sentence", F.struct("note_id", "pos"))
+    parts = F.sort_array(F.collect_list(F.struct("pos", F.concat("gap", F.coalesce("translated", F.lit(""))).alias("part"))))
+    whole = done.groupBy("note_id").agg(F.array_join(parts["part"], "").alias("translated"), F.count("*").cast("int").alias("sentences"))
+    empty = F.when(F.col("text").isNotNull(), F.lit(""))
+    return notes.join(whole, "note_id", "left").select(
+        *NOTES.fieldNames(), F.coalesce("translated", empty).alias("translated"), F.coalesce("sentences", F.lit(0)).alias("sentences")
+    )
+
+
+def translate_notes_by_sentence(spark: SparkSession, source_dir: str, factory, out_dir: str | None = None, **kwargs) -> DataFrame:
+    """Translate notes for a model that expects single sentences.
+
+    Each distinct sentence is translated once, however many notes have it, and
+    each note is put together again with its own line breaks. Replies are
+    committed in batches; a run into the same ``out_dir`` goes on with what an
+    earlier one left."""
+    base = out_dir or output_dir(spark, "sentence_translation", source_dir)
+    notes = read_table(spark, source_dir, "notes")
+    distinct = notes.select(F.explode(sentences("text")["sentence"]).alias("sentence")).distinct()
+    translate_notes_into(distinct.withColumn("text", F.col("sentence")), f"{base}/replies", factory, key="sentence", **kwargs)
+    replies = store.read_batches(spark, f"{base}/replies", SENTENCE_REPLIES).groupBy("sentence").agg(F.max("translated").alias("translated"))
+    done = sentence_translations(notes, replies)
+    done.write.mode("overwrite").parquet(f"{base}/final")
+    return spark.read.schema(done.schema).parquet(f"{base}/final")
+
+
 # ---------------------------------------------------------------- test set
 
 
@@ -253,6 +299,55 @@ def translate_and_score(
     return evaluation(joined_outputs(upsert_hypotheses(outputs), tests), stems, syns)
 
 
+def failed_outputs(outputs: DataFrame, tests: DataFrame) -> DataFrame:
+    """Current outputs of items with a source that fail an audit, with ``reasons``."""
+    sources = tests.where(F.col("eng").isNotNull()).select("item_id", "eng")
+    return upsert_hypotheses(outputs).join(sources, "item_id").withColumn("reasons", audit_faults("eng", "translated")).where(F.size("reasons") > 0)
+
+
+def retranslate_failed_outputs(
+    spark: SparkSession, source_dir: str, models: Mapping[str, object], outputs_dir: str | None = None, **kwargs
+) -> DataFrame:
+    """Ask again for every current output that is empty, adds text or changes
+    numbers, and append the new attempts to the outputs table.
+
+    ``models`` has a model factory for each system; systems without one are left
+    alone. Outputs that pass are not asked for again. A stopped run goes on where
+    it was when called again with the same ``outputs_dir``. Returns the appended
+    rows with the ``reasons`` of the old ones, and whether the new ones pass."""
+    outputs_dir = outputs_dir or fresh_dir(spark, "outputs")
+    run = next(n for n in (f"retry-{i:05d}" for i in itertools.count()) if not store.has_batch(spark, outputs_dir, n))
+    outputs, tests = outputs_table(spark, source_dir, outputs_dir), read_table(spark, source_dir, "test_rows")
+    staging = f"{outputs_dir}_replies/{run}"
+    failed = failed_outputs(outputs, tests).where(F.col("system").isin(list(models)))
+    replies = None
+    for system, factory in models.items():
+        asked = failed.where(F.col("system") == system).select("item_id", normalize_text("eng").alias("text"))
+        table = f"{staging}/{hashlib.sha1(system.encode('utf-8')).hexdigest()[:12]}"
+        seed_key = F.concat_ws("|", F.lit(system), F.col("item_id").cast("string"), F.lit(run))
+        translate_notes_into(asked, table, factory, key="item_id", seed_key=seed_key, **kwargs)
+        found = store.read_batches(spark, table, T.StructType([HYPOTHESES["item_id"], REPLIES["translated"]]))
+        found = found.select("item_id", F.lit(system).alias("system"), F.col("translated").alias("reply"))
+        replies = found if replies is None else replies.unionByName(found)
+    # Ids go on after the largest one in use, one for each item and system.
+    order = F.array_position(F.array(*map(F.lit, models)), F.col("system"))
+    number = (F.col("item_id") - F.col("first_item")) * len(models) + order
+    bounds = outputs.agg(F.coalesce(F.max("hyp_id"), F.lit(0)).alias("last_id")).crossJoin(tests.agg(F.min("item_id").alias("first_item")))
+    new = failed.join(replies, ["item_id", "system"], "left").crossJoin(bounds).select(
+        (F.col("last_id") + number).cast("bigint").alias("hyp_id"),
+        "item_id",
+        "system",
+        (F.col("attempt") + 1).cast("int").alias("attempt"),
+        F.col("reply").alias("translated"),
+        F.current_timestamp().alias("generated_at"),
+        "reasons",
+        (F.size(audit_faults("eng", "reply")) == 0).alias("resolved"),
+    )
+    path = store.batch_path(outputs_dir, run)
+    new.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(new.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- any table
 
 
@@ -265,19 +360,33 @@ def translate_table(
     batch_size: int = 16,
     partitions: int | None = None,
     config: GenerationConfig = DEFAULT_CONFIG,
+    commit_rows: int = COMMIT_ROWS,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Translate a text column of any table, write the table with the new
     column ``translated`` and return it. All other columns stay as they are;
-    null text stays untranslated, and no key is needed."""
+    null text stays untranslated, and no key is needed.
+
+    The rows are written to ``out_dir`` first and then translated in batches of
+    about ``commit_rows``. A run that was stopped goes on with the rows it wrote when
+    called again with the same ``out_dir``, so use a new folder for other rows."""
     if text not in table.columns:
         raise ValueError(f"the table has no column {text!r}")
     others = [F.col(f"`{c}`") for c in table.columns if c != "translated"]
     prompt = chat_render(chat_messages(F.col(f"`{text}`")))
+    spark, staged, finished = table.sparkSession, f"{out_dir}/rows", f"{out_dir}/translated"
     rows = table.select(F.struct(*others).alias("row"), prompt.alias("prompt"), row_seed(seed, F.col(f"`{text}`")).alias("seed"))
-    replies = generate(rows, None, "prompt", "seed", factory, config, batch_size, partitions)
-    done = replies.select("row.*", trim_ws("reply").alias("translated"))
-    done.write.mode("errorifexists").parquet(out_dir)
-    return table.sparkSession.read.schema(done.schema).parquet(out_dir)
+    rows = rows.withColumn("batch", F.lit(0))
+    if store.current_version(spark, staged) is None:
+        batch = F.pmod(F.monotonically_increasing_id(), F.lit(_batch_count(table, commit_rows))).cast("int")
+        store.write_next(rows.withColumn("batch", batch), staged, ["batch"])
+    rows = store.read_current(spark, staged, rows.schema)
+    done = T.StructType([*rows.schema["row"].dataType.fields, REPLIES["translated"]])
+    open_ = [b for b in range((rows.agg(F.max("batch")).first()[0] or 0) + 1) if not store.has_batch(spark, finished, f"{b:06d}")]
+    for b in open_[:stop_after]:
+        replies = generate(rows.where(F.col("batch") == b), None, "prompt", "seed", factory, config, batch_size, partitions)
+        replies.select("row.*", trim_ws("reply").alias("translated")).write.parquet(store.batch_path(finished, f"{b:06d}"))
+    return store.read_batches(spark, finished, done)
 
 
 # ---------------------------------------------------------------- jobs without a model

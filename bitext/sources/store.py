@@ -10,11 +10,9 @@ and a retry of a stopped write goes to a new folder too, while readers skip
 the folder the stopped write left behind.
 
 A table that only ever gains or replaces rows is kept as a series of changes:
-``merge_into`` appends a batch in proportion to its own size, and readers
-settle which row of a key is current. Two writers at once lose nothing. Now and
-then the series is merged into one batch, and a ``covers=`` list tells readers
-which batches it stands for; reading both would give the same rows. Only a staging folder that a run
-created for itself is removed, by that run.
+``append_changes`` adds a batch in proportion to its own size, and readers settle
+which row of a key is current with a ``groupBy``. Two writers at once lose
+nothing. Only a staging folder that a run created for itself is removed, by that run.
 """
 
 from __future__ import annotations
@@ -35,11 +33,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling run created itself (staging only)."""
     fs, p = _fs(spark, path)
@@ -55,20 +48,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    return exists(spark, os.path.join(path, _SUCCESS))
-
-
-def _committed(spark: SparkSession, table: str, prefix: str) -> dict[str, str]:
-    """Committed folders by logical name (the part between ``=`` and ``.``);
-    when a name was committed twice the first folder wins."""
+def _committed(spark: SparkSession, table: str, pattern: str) -> dict[str, str]:
+    """Committed folders whose names match, by logical name (the part between
+    ``=`` and ``.``); when a name was committed twice the first folder wins."""
+    fs, _ = _fs(spark, table)
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{table}/{pattern}/{_SUCCESS}")) or []
     out: dict[str, str] = {}
-    for name in list_children(spark, table):
-        if not name.startswith(prefix):
-            continue
-        logical = name[len(prefix):].split(".", 1)[0]
-        if logical not in out and is_committed(spark, os.path.join(table, name)):
-            out[logical] = name
+    for name in sorted(str(f.getPath().getParent().getName()) for f in found):
+        out.setdefault(name.split("=", 1)[1].split(".", 1)[0], name)
     return out
 
 
@@ -80,7 +67,7 @@ def _unique(table: str, prefix: str, logical: str) -> str:
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
-    versions = [int(v) for v in _committed(spark, table, "v=")]
+    versions = [int(v) for v in _committed(spark, table, "v=*")]
     return max(versions) if versions else None
 
 
@@ -90,7 +77,7 @@ def new_version_path(table: str, version: int) -> str:
 
 def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The newest committed version, or an empty frame of ``schema``."""
-    committed = _committed(spark, table, "v=")
+    committed = _committed(spark, table, "v=*")
     if not committed:
         return spark.createDataFrame([], schema)
     latest = committed[max(committed)]
@@ -115,7 +102,8 @@ def write_next(df: DataFrame, table: str, partition_by: list[str] | None = None)
 
 
 def has_batch(spark: SparkSession, table: str, name: str) -> bool:
-    return name in _committed(spark, table, "batch=")
+    """Whether batch ``name`` is committed; no other batch is looked at."""
+    return bool(_committed(spark, table, f"batch={name}.*"))
 
 
 def batch_path(table: str, name: str) -> str:
@@ -125,41 +113,18 @@ def batch_path(table: str, name: str) -> str:
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Union of every committed batch; uncommitted folders are ignored."""
-    names = _uncovered(spark, table)
+    names = _committed(spark, table, "batch=*").values()
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[os.path.join(table, n) for n in names])
 
 
-def _uncovered(spark: SparkSession, table: str) -> list[str]:
-    """Committed batch folders that no merged batch stands for."""
-    lists = [os.path.join(table, name) for name in _committed(spark, table, "covers=").values()]
-    covered = {r["folder"] for r in spark.read.schema("folder string").parquet(*lists).collect()} if lists else set()
-    return [name for name in _committed(spark, table, "batch=").values() if name not in covered]
-
-
-def merge_into(
-    changes: DataFrame,
-    table: str,
-    schema: T.StructType,
-    merge: Callable[[DataFrame], DataFrame],
-    name: str | None = None,
-    most: int = 64,
-) -> DataFrame:
-    """Append changes to a table and return its current rows.
+def append_changes(changes: DataFrame, table: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], name: str | None = None) -> None:
+    """Append the current rows among ``changes`` to a table as one batch.
 
     ``merge`` keeps the current row of each key and must not depend on order or
     repeats. A batch whose ``name`` is already committed is not added again.
-    Once ``most`` batches have gathered they are merged into one.
     """
-    spark = changes.sparkSession
     name = name or uuid.uuid4().hex
-    if not has_batch(spark, table, name):
+    if not has_batch(changes.sparkSession, table, name):
         merge(changes).select(*schema.fieldNames()).write.parquet(batch_path(table, name))
-    old = _uncovered(spark, table)
-    if len(old) > most:
-        whole = uuid.uuid4().hex
-        merge(read_batches(spark, table, schema)).write.parquet(batch_path(table, whole))
-        covered = spark.createDataFrame([(x,) for x in old], "folder string")
-        covered.coalesce(1).write.parquet(_unique(table, "covers=", whole))
-    return merge(read_batches(spark, table, schema))

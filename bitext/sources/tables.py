@@ -60,7 +60,33 @@ SYNONYM_LEXICON = T.StructType([T.StructField("word", T.StringType()), T.StructF
 
 NOTE_REPLIES = T.StructType([T.StructField("note_id", T.LongType()), T.StructField("translated", T.StringType())])
 
+GLOSSARY = T.StructType([T.StructField("en_term", T.StringType()), T.StructField("ko_term", T.StringType())])
+
+FILE_LOG = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+TABLE_READS = T.StructType(
+    [
+        T.StructField("read_id", T.LongType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("finished_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
+    "glossary": GLOSSARY,
+    "file_log": FILE_LOG,
+    "table_reads": TABLE_READS,
     "note_replies": NOTE_REPLIES,
     "corpus_rows": CORPUS_ROWS,
     "test_rows": TEST_ROWS,

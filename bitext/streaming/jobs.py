@@ -39,7 +39,7 @@ def _merge_batches(table: str, schema: T.StructType, merge, checkpoint: str):
     """foreachBatch body: add the batch to ``table`` once."""
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(batch, table, schema, merge, _batch_name(batch.sparkSession, checkpoint, batch_id))
+        store.append_changes(batch, table, schema, merge, _batch_name(batch.sparkSession, checkpoint, batch_id))
 
     return body
 

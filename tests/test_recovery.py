@@ -46,7 +46,7 @@ def test_second_checkpoint_adds_to_an_existing_table(spark, odd, tmp_path):
     assert len(store.list_children(spark, f"{table}/snapshot")) == batches == 6
 
 
-def test_replayed_batch_is_added_once_and_merged_batches_read_alike(spark, tmp_path):
+def test_replayed_batch_is_added_once(spark, tmp_path):
     def newest(rows):
         return rows.groupBy("key").agg(F.max("value").alias("value"))
 
@@ -55,10 +55,9 @@ def test_replayed_batch_is_added_once_and_merged_batches_read_alike(spark, tmp_p
     for i in range(6):
         rows = spark.createDataFrame([(1, i), (i, 0)], schema)
         for _ in range(2):
-            current = store.merge_into(rows, table, schema, newest, name=f"batch-{i}", most=3)
-    assert sorted(map(tuple, current.collect())) == [(0, 0), (1, 5), (2, 0), (3, 0), (4, 0), (5, 0)]
-    assert len(store._uncovered(spark, table)) < 6
-    assert store.read_batches(spark, table, schema).count() < 12
+            store.append_changes(rows, table, schema, newest, name=f"batch-{i}")
+    assert sorted(map(tuple, newest(store.read_batches(spark, table, schema)).collect())) == [(0, 0), (1, 5), (2, 0), (3, 0), (4, 0), (5, 0)]
+    assert len(store.list_children(spark, table)) == 6
 
 
 @dataclass
