@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from bitext.llm import tables
 from bitext.llm.words import slices
+from bitext.operators.joins import attach
 from bitext.sources.shipping import ship_by_value
 from bitext.sources.workspace import fresh_dir
 
@@ -60,7 +61,7 @@ def first_copies(pages: DataFrame, least: int) -> DataFrame:
     """``pages`` (page_id, digest, size and others) with ``first``, the smallest
     id among pages of equal digest where there are several."""
     copies = pages.where(F.col("size") >= least).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    return tables.attach(pages, copies.where("n > 1").select("digest", "first"), "digest", F.col("page_id"))
+    return attach(pages, copies.where("n > 1").select("digest", "first"), "digest", F.col("page_id"))
 
 
 def record_text(date: Column) -> Column:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitext.llm import tables
+from bitext.operators.joins import attach
 from bitext.sources.shipping import ship_by_value
 
 PARTS, ENTRIES, ROUNDS = 8, 16, 6
@@ -219,4 +220,4 @@ def compress_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
     labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
     code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
-    return tables.attach(codes, labels, "label", F.col("vec_id")).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+    return attach(codes, labels, "label", F.col("vec_id")).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
