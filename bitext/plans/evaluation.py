@@ -52,6 +52,14 @@ def scored_set(joined: DataFrame) -> DataFrame:
     )
 
 
+def tokenised_once(scored: DataFrame, keys=KEYS) -> DataFrame:
+    """The tokens of a scored set behind an exchange, which all metrics read.
+
+    Without it every metric tokenises the texts anew. The exchange deals rows by
+    the keys that the metrics group by, so they need no further one."""
+    return scored.select(*keys, "pred_tokens", "ref_tokens").repartition(*keys)
+
+
 def lowered(scored: DataFrame) -> DataFrame:
     return scored.withColumn("pred_tokens", lower_tokens(F.col("pred_tokens"))).withColumn(
         "ref_tokens", lower_tokens(F.col("ref_tokens"))
@@ -78,7 +86,7 @@ def meteor_by_system(scores: DataFrame, group_by=("system",)) -> DataFrame:
 
 def evaluation(joined: DataFrame, stems: DataFrame | None, synonyms: DataFrame | None) -> DataFrame:
     """Per system: corpus BLEU, mean METEOR, scored pairs, null references."""
-    scored = scored_set(joined)
+    scored = tokenised_once(scored_set(joined))
     bleu = corpus_score(bleu_stats(scored)).select("system", "bleu")
     meteor = meteor_by_system(meteor_scores(scored, stems, synonyms))
     nulls = null_reference_counts(joined)
@@ -361,6 +369,7 @@ def evaluate_results_table(
         "row", "system", tokenize_13a(F.coalesce("p", F.lit(""))).alias("pred_tokens"), tokenize_13a("r").alias("ref_tokens")
     )
     keys = ["row", "system"]
+    scored = tokenised_once(scored, keys)
     bleu = corpus_score(bleu_stats(scored, keys)).select("system", "bleu")
     meteor = meteor_by_system(meteor_scores(scored, stems, synonyms, keys))
     nulls = rows.agg(F.count_if(F.col("r").isNull()).alias("null_references"))
@@ -452,13 +461,13 @@ def evaluate_translations(spark: SparkSession, source_dir: str, out_dir: str | N
 
 def compare_systems(spark: SparkSession, source_dir: str, base: str = "base", candidate: str = "tuned") -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
-    scored = scored_set(_joined(spark, source_dir))
+    scored = tokenised_once(scored_set(_joined(spark, source_dir)))
     return comparison(bleu_stats(scored), meteor_scores(scored, stems, syns), base, candidate)
 
 
 def scores_by_length_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
-    scored = scored_set(_joined(spark, source_dir))
+    scored = tokenised_once(scored_set(_joined(spark, source_dir)))
     return by_length_bucket(bleu_stats(scored), meteor_scores(scored, stems, syns))
 
 
