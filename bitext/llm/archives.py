@@ -61,7 +61,9 @@ def first_copies(pages: DataFrame, least: int) -> DataFrame:
     """``pages`` (page_id, digest, size and others) with ``first``, the smallest
     id among pages of equal digest where there are several."""
     copies = pages.where(F.col("size") >= least).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    return attach(pages, copies.where("n > 1").select("digest", "first"), "digest", F.col("page_id"))
+    # Read back from a file, the copies' size is known, and payloads are shuffled only if there are many.
+    copies = tables.stored(copies.where("n > 1").select("digest", "first"), "copies")
+    return attach(pages, copies, "digest", F.col("page_id"))
 
 
 def record_text(date: Column) -> Column:

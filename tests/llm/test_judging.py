@@ -1,5 +1,6 @@
 """Quality rules, language, page text, shards and the whole pipeline."""
 
+import json
 import html
 import math
 import random
@@ -176,3 +177,38 @@ def test_near_copy_stage_keeps_different_texts_whatever_their_ids(spark, folder)
     docs = spark.createDataFrame(rows + copies, "doc_id long, text string")
     kept = [r["text"].removesuffix(" end") for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, folder).collect()]
     assert sorted(kept) == sorted(texts.values())
+
+
+def main_texts(spark, pages):
+    rows = [(i, "http://h/x", html) for i, html in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", main_text.host_of("url"))
+    found = main_text.extract(table, main_text.learn_templates(table))
+    return [r["text"] for r in sorted(found.collect(), key=lambda r: r["page_id"])]
+
+
+def test_wrappers_decide_on_pages_without_marked_content(spark):
+    """Made-up pages of one template whose classes and ids name the single page."""
+    pages = [
+        f"<body class='post postid-{i} no-sidebar'><div id='top{i}'>Our site</div><div>Call us today</div><div class='box b{i}'><p>Text {i} of this page</p>"
+        f"<h2>Part {i}</h2><p>More {i}</p></div><div>All rights reserved</div></body>"
+        for i in range(8)
+    ]
+    assert main_texts(spark, pages) == [f"Text {i} of this page\nPart {i}\nMore {i}" for i in range(8)]
+
+
+def test_surroundings_stay_closed_and_content_stays_open(spark):
+    story = "<article><h1>Title</h1><p class='share-price'>Shares rose.</p><div class='related'><p>A related finding.</p><a>Read this too</a></div><math><mi>x</mi></math></article>"
+    around = "<section class='comments'><article><p>First!</p></article></section><aside><article><p>Teaser</p></article></aside><div class='site-nav-menu'>Menu</div>"
+    deep = "<div>" * 1500 + "deep text"
+    odd = ["<body class='no-sidebar'><p>Alone</p></body>", deep, "<ul>" + "<li><p>a</p><h3>b</h3></li>" * 3 + "</ul>"]
+    assert main_texts(spark, [around + story + around, *odd]) == ["Title\nShares rose.\nA related finding.\nx", "Alone", "deep text", "a\nb\na\nb\na\nb"]
+
+
+def test_wrappers_stay_small_and_long_pages_align_fast():
+    def page(i):
+        return "<div>" + "".join(f"<p class='{'xyz'[(i + j) % 3]}'>{i} {j}</p>" for j in range(1600)) + f"<div class='{chr(97 + i % 26)}{chr(97 + i // 26)}'>own</div></div>"
+
+    tree = main_text.wrapper(main_text.Page(page(0)).root)
+    for i in range(1, 400):
+        tree = main_text.merged(tree, main_text.wrapper(main_text.Page(page(i)[: 400 if i > 5 else None] + page(i)[-60:]).root))
+    assert len(json.dumps(tree)) < 20_000
