@@ -15,8 +15,8 @@ the third stage folds each row's few remaining candidates in order with
 ``aggregate``. Chunks and the score are then array arithmetic per row.
 
 Lexicons are caller tables: ``stem_lexicon(word, stem)`` and
-``synonym_lexicon(word, synonym)``, used lower-cased. They are joined by
-broadcast only after their size has been checked.
+``synonym_lexicon(word, synonym)``, used lower-cased. Spark joins them by
+broadcast where their size allows it.
 """
 
 from __future__ import annotations

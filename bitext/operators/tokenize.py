@@ -5,7 +5,7 @@ Two tokenizers are supported:
 - ``ByteTokenizer``: ids are the UTF-8 bytes of the text (0-255), with
   end-of-sequence id 256 and no pad token. Encoding is a vectorised Arrow
   UDF that views each batch's UTF-8 buffer as a list of ids without a
-  per-row loop; padding and decoding are built-in expressions.
+  per-row loop, decoding is an Arrow UDF too; padding is a built-in expression.
 - ``JsonTokenizer``: any tokenizer saved in the ``tokenizers`` JSON format.
   It runs in an Arrow-batched iterator UDF that loads the file once per
   Python worker and encodes a whole batch per call.
