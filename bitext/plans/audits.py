@@ -23,6 +23,8 @@ from bitext.plans.evaluation import CURRENT_OUTPUTS_SQL, joined_outputs, scored_
 from bitext.sources.tables import read_table
 
 MARKER = "translation note"
+#: Outputs that people check by hand for each system and finding.
+REVIEWED = 50
 
 
 # ---------------------------------------------------------------- columns
@@ -68,6 +70,23 @@ def audit_faults(eng: str, translated: str) -> F.Column:
     return F.array_compact(F.array(*(F.when(fault, F.lit(name)) for name, fault in found.items())))
 
 
+def sampled_findings(outputs: DataFrame, rows: int = REVIEWED, seed: int = 0) -> DataFrame:
+    """``rows`` random outputs for each system and finding, or all if there are
+    fewer; ``outputs`` has item_id, system, eng and translated.
+
+    Each output draws a number from the seed and its own keys, and the lowest
+    numbers of a group are the sample. So it doesn't depend on how rows are
+    partitioned, and tasks reduce their share of a large group on their own."""
+    faults = audit_faults("eng", "translated")
+    findings = F.when(F.size(faults) > 0, faults).otherwise(F.array(F.lit("none")))
+    found = outputs.select("system", F.explode(findings).alias("finding"), "item_id", "eng", "translated")
+    sizes = found.groupBy("system", "finding").agg(F.count("*").alias("group_rows"))
+    number = F.sha2(F.to_json(F.struct(F.lit(seed).alias("seed"), "system", "finding", "item_id")), 256)
+    drawn = top_k_per_group(found.withColumn("number", number), ["system", "finding"], [F.col("number"), F.col("item_id")], rows, salt_columns=["item_id"])
+    weight = F.col("group_rows") / F.least("group_rows", F.lit(rows))
+    return drawn.join(sizes, ["system", "finding"]).select("system", "finding", "item_id", "eng", "translated", "group_rows", weight.alias("weight"))
+
+
 def register_counts(current: DataFrame) -> DataFrame:
     counts = current.groupBy("system", register_label("translated").alias("register")).agg(F.count(F.lit(1)).alias("rows"))
     # One row per (system, register): the window sorts at most three rows a system.
@@ -236,6 +255,14 @@ def note_reply_length_audit(
     )
 
 
+def review_sample(spark: SparkSession, source_dir: str, rows: int = REVIEWED, seed: int = 0) -> DataFrame:
+    """Current outputs for people to check by hand, with weights that give
+    estimates for all outputs of the group."""
+    current = upsert_hypotheses(read_table(spark, source_dir, "hypotheses"))
+    sources = read_table(spark, source_dir, "test_rows").where(F.col("eng").isNotNull()).select("item_id", "eng")
+    return sampled_findings(current.join(sources, "item_id"), rows, seed)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _LINES_SQL = f"list_filter(string_split_regex(translated, '\\r\\n|\\r|\\n'), lambda l: regexp_matches(l, '{SQL_NON_WS}'))"

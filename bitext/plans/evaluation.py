@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bitext.functions.text import WS_CLASS, is_blank, normalize_text
 from bitext.functions.tokens13a import lower_tokens, tokenize_13a
 from bitext.operators.bleu import MAX_N, corpus_score, finish_corpus_score, segment_stats
+from bitext.operators.edits import word_edits
 from bitext.operators.meteor import segment_scores
 from bitext.operators.topk import top_k_per_group
 from bitext.operators.upsert import upsert_hypotheses
@@ -415,6 +416,20 @@ def chrf_by_system(spark: SparkSession, source_dir: str) -> DataFrame:
     return chrf(scored_set(_joined(spark, source_dir)))
 
 
+def edit_rates(scored: DataFrame) -> DataFrame:
+    """Per system, the share of words to insert, delete, replace or move to turn
+    the outputs into the references."""
+    # Counting takes far longer than the exchange, which deals the rows evenly.
+    rows = tokenised_once(scored).select("system", F.size("ref_tokens").alias("words"), word_edits("pred_tokens", "ref_tokens").alias("found"))
+    sums = {"edits": "found.edits", "moves": "found.moves", "reference_words": "words"}
+    totals = rows.groupBy("system").agg(F.count("*").alias("pairs"), *[F.sum(c).cast("bigint").alias(name) for name, c in sums.items()])
+    return totals.withColumn("edit_rate", F.try_divide("edits", "reference_words").cast("double"))
+
+
+def translation_edit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return edit_rates(scored_set(_joined(spark, source_dir)))
+
+
 def tokenize_13a_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tests = read_table(spark, source_dir, "test_rows")
     return tests.select("item_id", tokenize_13a("kor").alias("kor_tokens"), tokenize_13a("eng").alias("eng_tokens"))
