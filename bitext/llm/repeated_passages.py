@@ -6,9 +6,9 @@ suffix, so only suffixes at anchors are sorted: in each string of ``LENGTH``
 bytes the place whose next ``GRAM`` bytes hash lowest. Equal strings have
 their anchor at the same place, so no repeat escapes.
 
-1. Anchors are counted by their gram and by their whole surroundings, as far
-   as any string through the anchor can reach. A gram that occurs once ends
-   there, and equal surroundings are repeats throughout.
+1. Anchors are counted by their gram, and those whose gram occurs once end
+   there. The others are counted by their whole surroundings, as far as any
+   string through the anchor can reach. Equal surroundings are repeats throughout.
 2. What is left lies at the borders of repeated passages. For every different
    surrounding of such a gram, the suffix is cut out of its document. Tasks sort
    their suffixes and exchange them as runs in which each suffix holds only
@@ -298,7 +298,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """For ``docs`` (id, text as binary): id and its anchors in repeated
     strings, with the offsets at which those strings start before them."""
     tables.free_shuffles(docs.sparkSession)
-    found = tables.stored(find_anchors(docs), "anchors")
+    anchored = tables.Rounds(docs.sparkSession, "anchors")
+    found = anchored.next(find_anchors(docs))
+    again = tables.stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-grams")
+    found = anchored.next(found.join(again, "gram", "left_semi"))
+    tables.free_shuffles(docs.sparkSession)
     around = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("one"))
     around = tables.stored(around, "surroundings")
     tables.free_shuffles(docs.sparkSession)
