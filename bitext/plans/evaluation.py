@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bitext.functions.text import WS_CLASS, is_blank, normalize_text
 from bitext.functions.tokens13a import lower_tokens, tokenize_13a
 from bitext.operators.bleu import MAX_N, corpus_score, finish_corpus_score, segment_stats
+from bitext.operators.consensus import consensus
 from bitext.operators.edits import word_edits
 from bitext.operators.meteor import segment_scores
 from bitext.operators.topk import top_k_per_group
@@ -430,6 +431,12 @@ def translation_edit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return edit_rates(scored_set(_joined(spark, source_dir)))
 
 
+def consensus_outputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per test item, the output of any system and attempt that agrees most with
+    the others, as single sampled replies can go astray."""
+    return consensus(read_table(spark, source_dir, "hypotheses"))
+
+
 def tokenize_13a_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tests = read_table(spark, source_dir, "test_rows")
     return tests.select("item_id", tokenize_13a("kor").alias("kor_tokens"), tokenize_13a("eng").alias("eng_tokens"))
