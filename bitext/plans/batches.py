@@ -1,56 +1,40 @@
 """Batches of training examples of similar length, in random order.
 
 Examples are numbered by length within their split, and each ``BATCH`` neighbours
-form a batch. Then the batches are numbered anew by a seeded hash. Numbers come
-from counts of small slices, so no task sorts a whole split.
+form a batch. Then the batches are numbered anew by a seeded hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitext.functions.tokens13a import tokenize_13a
+from bitext.operators.numbering import numbered
 from bitext.plans.common import output_dir, read_partitioned, write_partitioned
 from bitext.plans.prepare import current_pairs
 from bitext.plans.training import MAX_LENGTH, prompt_rows
 from bitext.sources.tables import read_table
 
 BATCH = 8
-#: Slices of the hash range that are counted and sorted on their own.
-SLICES = 1024
 
 
 def count_words(text: str) -> Column:
     return F.size(tokenize_13a(text))
 
 
-def numbered(rows: DataFrame, name: str, first: list[str], hashed: list[Column]) -> DataFrame:
-    """``rows`` with their place within ``split``, from 0, by ``first``, then by the
-    hash of ``hashed``, which tells rows apart."""
-    rows = rows.withColumn("_hash", F.xxhash64(*hashed)).withColumn("_slice", F.floor(F.col("_hash") / (2.0**64 / SLICES)))
-    place = ["split", *first, "_slice"]
-    before = Window.partitionBy("split").orderBy(*first, "_slice").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy(*place).agg(F.count("*").alias("_n"))
-    counts = counts.select(*place, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy(*place).orderBy("_hash", *hashed)) - 1
-    return rows.withColumn("_within", within).join(counts, place).withColumn(name, F.col("_before") + F.col("_within")).drop(
-        "_hash", "_slice", "_within", "_before"
-    )
-
-
 def group_by_length(examples: DataFrame, batch_size: int = BATCH, seed: int = 0) -> DataFrame:
     """``examples`` (split, sn, length and others; sn occurs once) with ``batch`` and
     ``padded_length``, the greatest length of the batch.
 
     Every batch of a split but one is full. A split's padding is below ``batch_size``
     times the range of its lengths, however many examples it has."""
-    placed = numbered(examples, "_place", ["length"], [F.lit(seed), F.col("sn")])
+    placed = numbered(examples, "_place", ["split"], ["length"], [F.lit(seed), F.col("sn")])
     placed = placed.withColumn("_batch", F.floor(F.col("_place") / batch_size)).drop("_place")
     batches = placed.groupBy("split", "_batch").agg(F.max("length").alias("padded_length"))
-    return placed.join(numbered(batches, "batch", [], [F.lit(seed), F.col("_batch")]), ["split", "_batch"]).drop("_batch")
+    return placed.join(numbered(batches, "batch", ["split"], [], [F.lit(seed), F.col("_batch")]), ["split", "_batch"]).drop("_batch")
 
 
 def length_grouped_batches(
