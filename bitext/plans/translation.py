@@ -2,9 +2,11 @@
 with restart, translating the test set into the outputs table, and the
 translate-then-score chain.
 
-Work is committed in batches of about ``COMMIT_ROWS`` replies. Distinct keys are
-assigned to a batch by hash; each batch's replies are written as their
-own Parquet folder and count once Spark's committer has marked it done.
+Work is committed in batches. They start with about ``COMMIT_ROWS`` replies and
+grow while the model answers them in less than ``COMMIT_SECONDS``, so a fast model
+is not held up by commits. Distinct keys are assigned to a batch by hash; each
+batch's replies are written as their own Parquet folder and count once Spark's
+committer has marked it done.
 A restarted run reads the committed batches, translates only keys that
 have none, and ignores folders a stopped run left half written. The final
 table joins every input row (repeats included) to its key's reply, so
@@ -16,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import time
 import uuid
 from collections.abc import Mapping
 
@@ -39,8 +42,12 @@ from bitext.sources.workspace import fresh_dir
 REPLIES = T.StructType([T.StructField("note_id", T.LongType()), T.StructField("translated", T.StringType())])
 NOTE_OUTPUT = T.StructType(NOTES.fields + [T.StructField("translated", T.StringType())])
 SENTENCE_REPLIES = T.StructType([T.StructField("sentence", T.StringType()), T.StructField("translated", T.StringType())])
-#: Replies that a stopped run can lose at most: a few minutes' work for a hundred model replicas.
+#: Replies in the first batch: a few minutes' work for a hundred model replicas.
 COMMIT_ROWS = 2000
+#: Work that a stopped run can lose, about.
+COMMIT_SECONDS = 120
+#: Folders and files over which the rows still to translate are dealt.
+STAGED_FILES = 256
 
 
 # ---------------------------------------------------------------- frames
@@ -87,6 +94,12 @@ def _batch_count(rows: DataFrame, commit_rows: int) -> int:
     return max(1, math.ceil(rows.count() / commit_rows))
 
 
+def next_size(size: int, seconds: float) -> int:
+    """The size of the next batch after one of ``size`` took ``seconds``: at most
+    four times as large, and such that it takes about ``COMMIT_SECONDS``."""
+    return max(1, min(4 * size, int(size * COMMIT_SECONDS / max(seconds, 1e-3))))
+
+
 def translate_notes_into(
     notes: DataFrame,
     replies_table: str,
@@ -101,38 +114,47 @@ def translate_notes_into(
     stop_after: int | None = None,
     key: str = "note_id",
     seed_key: Column | str | None = None,
-    commit_rows: int = COMMIT_ROWS,
+    commit_rows: int | None = None,
 ) -> int:
     """Translate the ``text`` of every ``key`` without a committed reply, one
     batch at a time.
 
-    Returns the number of batches committed by this call. ``batches`` sets their
-    number in place of ``commit_rows``. ``stop_after`` ends the run after that many
-    batches, as an operator would stop a job.
+    Returns the number of batches committed by this call. ``commit_rows`` or their
+    number, ``batches``, fixes their size; otherwise it follows the model's speed.
+    ``stop_after`` ends the run after that many batches, as an operator would stop
+    a job.
     """
     spark = notes.sparkSession
     replies_schema = T.StructType([notes.schema[key], REPLIES["translated"]])
     done = store.read_batches(spark, replies_table, replies_schema).select(key)
     todo = notes.where(F.col("text").isNotNull()).dropDuplicates([key]).join(done, key, "left_anti")
-    batches = batches or _batch_count(todo, commit_rows)
+    grows = batches is None and commit_rows is None
+    batches = batches or _batch_count(todo, commit_rows or COMMIT_ROWS)
+    batch = F.pmod(F.xxhash64(key), F.lit(batches)).cast("int")
     todo = note_prompts(todo, instructions, template).select(
-        key, "prompt", row_seed(seed, seed_key if seed_key is not None else key).alias("seed"), F.pmod(F.xxhash64(key), F.lit(batches)).cast("int").alias("batch")
+        key, "prompt", row_seed(seed, seed_key if seed_key is not None else key).alias("seed"), batch.alias("batch")
     )
-    # The notes still to translate are written once, partitioned by batch,
-    # so each batch job reads only its own partition.
+    # The notes still to translate are written once, in folders of successive
+    # batches, so each batch job reads only its own folders.
     run = uuid.uuid4().hex[:12]
     staged = f"{replies_table}_todo/run={run}"
-    todo.write.partitionBy("batch").parquet(staged)
+    per_folder = math.ceil(batches / STAGED_FILES)
+    files = F.pmod(F.hash(key), F.lit(max(1, STAGED_FILES * per_folder // batches)))
+    todo = todo.withColumn("folder", F.floor(F.col("batch") / per_folder).cast("int"))
+    todo.repartition("folder", files).write.partitionBy("folder").parquet(staged)
     todo = spark.read.schema(todo.schema).parquet(staged)
-    committed = 0
-    for b in range(batches):
-        if stop_after is not None and committed >= stop_after:
-            break
-        part = todo.where(F.col("batch") == b)
+    committed = first = 0
+    size = 1
+    while first < batches and (stop_after is None or committed < stop_after):
+        began, last = time.monotonic(), min(first + size, batches) - 1
+        folders = F.col("folder").between(first // per_folder, last // per_folder)
+        part = todo.where(folders & F.col("batch").between(first, last)).drop("folder")
         replies = generate(part, key, "prompt", "seed", factory, config, batch_size, partitions)
         out = replies.select(key, trim_ws("reply").alias("translated"))
-        out.write.mode("errorifexists").parquet(store.batch_path(replies_table, f"{b:05d}-{run}"))
-        committed += 1
+        out.write.mode("errorifexists").parquet(store.batch_path(replies_table, f"{first:05d}-{run}"))
+        committed, first = committed + 1, last + 1
+        if grows:
+            size = next_size(size, time.monotonic() - began)
     store.remove_own(spark, staged)
     log.info("translation committed %d batches into %s", committed, replies_table)
     return committed
@@ -176,15 +198,24 @@ def resume_note_translation(spark: SparkSession, source_dir: str, factory, out_d
 SENTENCE_BREAK = rf"\A{WS_CLASS}+|{WS_CLASS}+\z|(?<=[.!?]){WS_CLASS}+|(?<!{WS_CLASS}){WS_CLASS}*[\n\r]{WS_CLASS}*"
 
 
+def _parts(text: Column) -> Column:
+    return F.filter(F.split(text, SENTENCE_BREAK, -1), lambda s: s != "")
+
+
 def sentences(text: Column | str) -> Column:
     """The sentences of a text in order, each with the ``gap`` before it, which
     is empty for the first."""
     text = F.col(text) if isinstance(text, str) else text
-    parts = F.filter(F.split(text, SENTENCE_BREAK, -1), lambda s: s != "")
     gaps = F.regexp_extract_all(text, F.lit(SENTENCE_BREAK), 0)
     first = F.when(text.rlike(f"\\A{WS_CLASS}"), 2).otherwise(1)
-    inner = F.concat(F.array(F.lit("")), F.slice(gaps, first, F.greatest(F.size(parts) - 1, F.lit(0))))
-    return F.transform(parts, lambda s, i: F.struct(F.get(inner, i).alias("gap"), s.alias("sentence")))
+
+    def paired(found: Column) -> Column:
+        inner = F.concat(F.array(F.lit("")), F.slice(found["gaps"], found["first"], F.size(found["gaps"])))
+        some = F.slice(inner, 1, F.size(found["parts"]))
+        return F.zip_with(some, found["parts"], lambda gap, s: F.struct(gap.alias("gap"), s.alias("sentence")))
+
+    # Through a lambda's variable, so that each text is searched once and not for every sentence.
+    return F.transform(F.array(F.struct(_parts(text).alias("parts"), gaps.alias("gaps"), first.alias("first"))), paired)[0]
 
 
 def sentence_translations(notes: DataFrame, replies: DataFrame) -> DataFrame:
@@ -209,7 +240,10 @@ def translate_notes_by_sentence(spark: SparkSession, source_dir: str, factory, o
     earlier one left."""
     base = out_dir or output_dir(spark, "sentence_translation", source_dir)
     notes = read_table(spark, source_dir, "notes")
-    distinct = notes.select(F.explode(sentences("text")["sentence"]).alias("sentence")).distinct()
+    found = notes.select(F.explode(_parts(F.col("text"))).alias("sentence")).distinct()
+    path = fresh_dir(spark, "sentences")
+    found.write.parquet(path)
+    distinct = spark.read.schema(found.schema).parquet(path)
     translate_notes_into(distinct.withColumn("text", F.col("sentence")), f"{base}/replies", factory, key="sentence", **kwargs)
     replies = store.read_batches(spark, f"{base}/replies", SENTENCE_REPLIES).groupBy("sentence").agg(F.max("translated").alias("translated"))
     done = sentence_translations(notes, replies)

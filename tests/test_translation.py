@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -116,6 +117,21 @@ def test_commits_follow_the_number_of_rows(spark, tmp_path, model):
     assert len(model.asked()) == 50
 
 
+def test_batches_grow_while_the_model_is_fast(spark, tmp_path, model, monkeypatch):
+    monkeypatch.setattr(translation, "COMMIT_ROWS", 2)
+    notes = spark.range(60).select(F.col("id").alias("note_id"), F.concat(F.lit("text "), "id").alias("text"))
+    assert translation.translate_notes_into(notes, str(tmp_path / "a"), model) == 4  # of 1, 4, 16 and 9 times two rows
+    assert len(model.asked()) == 60
+    assert translation.next_size(64, 2 * translation.COMMIT_SECONDS) == 32 and translation.next_size(1, 1e6) == 1
+
+
+def test_long_texts_are_searched_once_for_sentences(spark):
+    text = "One cyst. " * 20_000
+    began = time.monotonic()
+    found = spark.createDataFrame([(text,)], "text string").select(F.size(translation.sentences("text"))).first()[0]
+    assert found == 20_000 and time.monotonic() - began < 30
+
+
 def test_stopped_table_translation_goes_on(spark, tmp_path, model):
     table = spark.range(40).select((F.col("id") % 7).alias("row"), F.concat(F.lit("text "), "id").alias("text")).repartition(3)
     part = translation.translate_table(table, model, str(tmp_path / "t"), commit_rows=10, stop_after=2)
