@@ -1,21 +1,23 @@
 """BLEU (Papineni et al., 2002) as Spark aggregates.
 
 Per row, the sufficient statistics are token lengths and, for n = 1..4, the
-clipped n-gram matches and the n-gram totals. They come from exploding the
-n-grams of both sides and counting per (row, n, gram); every grouping key
-starts with the row key, so when the input is already partitioned by it
-(as the scored set is), no further exchange is planned. The statistics are
+clipped n-gram matches and the n-gram totals. Matches are counted row by row on
+Arrow batches, so no n-gram is ever shuffled or sorted. The statistics are
 additive: a corpus score sums them over rows before dividing, which Spark
 does as a partial and a final aggregate.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bitext.sources.shipping import ship_by_value
+
 MAX_N = 4
 
 
@@ -31,13 +33,27 @@ def ngrams(tokens: Column, n: int) -> Column:
     return F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
-def _tag(side: str, n: int):
-    # A one-argument lambda: PySpark reads a second parameter as the index.
-    return lambda g: F.struct(F.lit(side).alias("side"), F.lit(n).alias("n"), g.alias("gram"))
+def clipped_matches(prediction: Column, reference: Column, max_n: int) -> Column:
+    """Struct of ``match_1..n``: the n-grams that two token arrays share, each
+    counted as often as the side that has fewer of it."""
+
+    def grams(tokens: list[str], n: int) -> Counter:
+        return Counter(zip(*(tokens[i:] for i in range(n))))
 
+    def run(predictions: pd.Series, references: pd.Series) -> pd.DataFrame:
+        found = []
+        for p, r in zip(predictions, references):
+            p, r, row = list(p), list(r), [0] * max_n
+            for n in range(1, max_n + 1):
+                row[n - 1] = (grams(p, n) & grams(r, n)).total()
+                if not row[n - 1]:
+                    break  # longer ones can't match either
+            found.append(row)
+        return pd.DataFrame(found, columns=names)
 
-def _tagged_ngrams(tokens: Column, side: str, max_n: int) -> Column:
-    return F.concat(*[F.transform(ngrams(tokens, n), _tag(side, n)) for n in range(1, max_n + 1)])
+    names = [f"match_{n}" for n in range(1, max_n + 1)]
+    ship_by_value("bitext")
+    return F.pandas_udf(run, ", ".join(f"{name} long" for name in names))(prediction, reference)
 
 
 def segment_stats(
@@ -48,22 +64,13 @@ def segment_stats(
     max_n: int = MAX_N,
 ) -> DataFrame:
     """One row per key: ``pred_len, ref_len, match_1..n, total_1..n``."""
-    keys = list(keys)
     pred, ref = F.col(prediction_tokens), F.col(reference_tokens)
-    grams = F.concat(_tagged_ngrams(pred, "p", max_n), _tagged_ngrams(ref, "r", max_n))
-    rows = df.select(
+    out = df.select(
         *keys,
         F.size(pred).cast("bigint").alias("pred_len"),
         F.size(ref).cast("bigint").alias("ref_len"),
-        F.explode_outer(grams).alias("g"),
-    )
-    per_gram = rows.groupBy(*keys, "pred_len", "ref_len", F.col("g.n").alias("n"), F.col("g.gram").alias("gram")).agg(
-        F.count_if(F.col("g.side") == "p").alias("cp"), F.count_if(F.col("g.side") == "r").alias("cr")
-    )
-    clipped = F.least("cp", "cr")
-    out = per_gram.groupBy(*keys, "pred_len", "ref_len").agg(
-        *[F.sum(F.when(F.col("n") == n, clipped).otherwise(0)).cast("bigint").alias(f"match_{n}") for n in range(1, max_n + 1)]
-    )
+        clipped_matches(pred, ref, max_n).alias("_found"),
+    ).select(*keys, "pred_len", "ref_len", "_found.*")
     for n in range(1, max_n + 1):
         out = out.withColumn(f"total_{n}", F.greatest(F.col("pred_len") - (n - 1), F.lit(0)).cast("bigint"))
     return out

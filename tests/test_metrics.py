@@ -115,3 +115,13 @@ def test_metrics_equal_plain_loops(spark):
         assert (met[i]["matches"], met[i]["chunks"]) == (m, chunks), (p, r)
         assert met[i]["score"] == pytest.approx(score, abs=1e-9)
         assert not math.isnan(met[i]["score"])
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_matches_are_counted_within_each_row(scored):
+    """A row for every n-gram would make the sort many times the size of the texts."""
+    plan = plan_of(segment_stats(scored, KEYS, max_n=6))
+    assert "Generate" not in plan and "Aggregate" not in plan
