@@ -5,14 +5,9 @@ equal tokens, then equal stems, then synonyms. In every stage prediction
 positions are taken from last to first and each takes the last unmatched
 reference position that qualifies.
 
-For the first two stages qualification is an equivalence (a token has one
-stem), and that greedy rule reduces to a join: the k-th occurrence of a
-class from the end of the prediction pairs with the k-th from the end of
-the reference. We compute it with two windows per stage over one table of
-token rows; every window is partitioned by the row key, so when the input
-is partitioned by it no exchange is added. Synonymy is not transitive, so
-the third stage folds each row's few remaining candidates in order with
-``aggregate``. Chunks and the score are then array arithmetic per row.
+Each row is aligned on its own, on Arrow batches, so no token is sorted or
+shuffled but for the lexicons: the distinct words of a row that a lexicon knows
+are looked up by a join and come back to the row as a short list.
 
 Lexicons are caller tables: ``stem_lexicon(word, stem)`` and
 ``synonym_lexicon(word, synonym)``, used lower-cased. Spark joins them by
@@ -21,16 +16,18 @@ broadcast where their size allows it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bitext.sources.shipping import ship_by_value
 
 ALPHA, BETA, GAMMA = 0.9, 3.0, 0.5
 
-_MATCH = "array<struct<pp:int,rp:int>>"
-
 
 def stem_table(stems: DataFrame) -> DataFrame:
     """word -> stem, lower-cased; one stem per word (the least on conflict)."""
@@ -49,46 +46,45 @@ def synonym_table(synonyms: DataFrame) -> DataFrame:
     return both.groupBy(F.col("a").alias("word")).agg(F.array_sort(F.collect_set("b")).alias("syns"))
 
 
-def _pair_stage(tokens: DataFrame, keys: list[str], cls: str) -> DataFrame:
-    """Pair unmatched tokens of equal ``cls`` k-th from the end with k-th."""
-    rank = Window.partitionBy(*keys, "side", cls, "_free").orderBy(F.col("pos").desc())
-    ranked = tokens.withColumn("_free", F.col("partner").isNull()).withColumn("_k", F.row_number().over(rank))
-    group = Window.partitionBy(*keys, cls, "_free", "_k")
-    other_p = F.max(F.when(F.col("side") == "p", F.col("pos"))).over(group)
-    other_r = F.max(F.when(F.col("side") == "r", F.col("pos"))).over(group)
-    found = F.when(F.col("side") == "p", other_r).when(F.col("side") == "r", other_p)
-    return ranked.withColumn("partner", F.when(F.col("_free"), found).otherwise(F.col("partner"))).drop("_free", "_k")
-
-
-def _greedy_synonyms(p3: Column, r3: Column) -> Column:
-    """Fold prediction tokens (last first); each takes the greatest free
-    reference position whose token is among its synonyms."""
-    init = F.struct(F.array().cast("array<int>").alias("used"), F.array().cast(_MATCH).alias("m"))
-
-    def step(acc, x):
-        cands = F.filter(r3, lambda y: F.array_contains(x["syns"], y["tok"]) & ~F.array_contains(acc["used"], y["pos"]))
-        pick = F.array_max(F.transform(cands, lambda y: y["pos"]))
-        return F.when(pick.isNull(), acc).otherwise(
-            F.struct(
-                F.array_append(acc["used"], pick).alias("used"),
-                F.array_append(acc["m"], F.struct(x["pos"].alias("pp"), pick.alias("rp"))).alias("m"),
-            )
-        )
-
-    return F.aggregate(F.sort_array(p3, asc=False), init, step)["m"]
-
-
-def _chunks(matches: Column) -> Column:
-    """Maximal runs of matches adjacent in both texts; matches sorted by pp."""
-    m = F.size(matches)
-    breaks = F.filter(
-        F.sequence(F.lit(2), F.greatest(m, F.lit(2))),
-        lambda i: ~(
-            (F.try_element_at(matches, i)["pp"] == F.try_element_at(matches, i - 1)["pp"] + 1)
-            & (F.try_element_at(matches, i)["rp"] == F.try_element_at(matches, i - 1)["rp"] + 1)
-        ),
-    )
-    return F.when(m >= 2, 1 + F.size(breaks)).otherwise(m)
+def align(prediction: list[str], reference: list[str], stems: dict[str, str], synonyms: dict[str, list[str]]) -> tuple[int, int]:
+    """Number of matches and of chunks, which are maximal runs of matches adjacent
+    in both texts."""
+    partner: dict[int, int] = {}
+    free = list(range(len(reference)))
+    for known in ({}, stems):  # equal tokens, then equal stems
+        places = defaultdict(list)
+        for i in free:
+            places[known.get(reference[i], reference[i])].append(i)
+        for i in reversed(range(len(prediction))):
+            if i not in partner and (found := places.get(known.get(prediction[i], prediction[i]))):
+                partner[i] = found.pop()
+        free = sorted(i for left in places.values() for i in left)
+    places = defaultdict(list)
+    for i in free:
+        places[reference[i]].append(i)
+    for i in reversed(range(len(prediction))):
+        if i not in partner:
+            last = max((places[w] for w in synonyms.get(prediction[i], ()) if places.get(w)), key=lambda x: x[-1], default=None)
+            if last:
+                partner[i] = last.pop()
+    return len(partner), sum(i == 0 or partner.get(i - 1, -2) + 1 != at for i, at in partner.items())
+
+
+def alignments(prediction: Column, reference: Column, facts: Column) -> Column:
+    """Struct of ``matches`` and ``chunks``; ``facts`` lists word, stem and synonyms
+    of the row's words."""
+
+    def run(predictions: pd.Series, references: pd.Series, known: pd.Series) -> pd.DataFrame:
+        found = []
+        for p, r, words in zip(predictions, references, known):
+            words = [] if words is None else list(words)
+            stems = {w["word"]: w["stem"] for w in words if w["stem"] is not None}
+            synonyms = {w["word"]: w["syns"] for w in words if w["syns"] is not None}
+            found.append(align(list(p), list(r), stems, synonyms))
+        return pd.DataFrame(found, columns=["matches", "chunks"])
+
+    ship_by_value("bitext")
+    return F.pandas_udf(run, "matches long, chunks long")(prediction, reference, facts)
 
 
 def segment_scores(
@@ -100,58 +96,33 @@ def segment_scores(
     reference_tokens: str = "ref_tokens",
 ) -> DataFrame:
     """One row per key: ``pred_len, ref_len, matches, chunks, precision,
-    recall, fmean, score``. Tokens should already be lower-cased.
+    recall, fmean, score``. Tokens should already be lower-cased, and the keys
+    not null and without repeats.
 
     Rows without any match keep score 0; none is dropped.
     """
     keys = list(keys)
     pred, ref = F.col(prediction_tokens), F.col(reference_tokens)
-    entry = "array<struct<side:string,pos:int,tok:string>>"
-    p_rows = F.transform(pred, lambda t, i: F.struct(F.lit("p").alias("side"), i.alias("pos"), t.alias("tok")))
-    r_rows = F.transform(ref, lambda t, i: F.struct(F.lit("r").alias("side"), i.alias("pos"), t.alias("tok")))
-    # One sentinel per row keeps rows with no tokens at all in the result.
-    sentinel = F.array(F.struct(F.lit("x").alias("side"), F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("tok")))
-    tokens = df.select(
-        *keys,
-        F.size(pred).alias("pred_len"),
-        F.size(ref).alias("ref_len"),
-        F.inline(F.concat(p_rows.cast(entry), r_rows.cast(entry), sentinel)),
-    ).withColumn("partner", F.lit(None).cast("int"))
-
-    # Stage 1: equal tokens.
-    tokens = _pair_stage(tokens, keys, "tok")
-
-    # Stage 2: equal stems; a token missing from the lexicon is its own stem.
-    if stems is not None:
-        lex = stem_table(stems)
-        tokens = tokens.join(lex, tokens["tok"] == lex["word"], "left").drop("word")
-        tokens = tokens.withColumn("stem", F.coalesce("stem", "tok"))
-        tokens = _pair_stage(tokens, keys, "stem").drop("stem")
-
-    # Stage 3 input: free prediction tokens with synonyms, free references.
-    free = F.col("partner").isNull()
-    if synonyms is not None:
-        syn = synonym_table(synonyms)
-        tokens = tokens.join(syn, tokens["tok"] == syn["word"], "left").drop("word")
+    rows = df.select(*keys, pred.alias("_p"), ref.alias("_r"))
+    lexicons = [t for t in (None if stems is None else stem_table(stems), None if synonyms is None else synonym_table(synonyms)) if t is not None]
+    if lexicons:
+        lexicon = reduce(lambda a, b: a.join(b, "word", "full"), lexicons)
+        for name, kind in (("stem", "string"), ("syns", "array<string>")):
+            if name not in lexicon.columns:
+                lexicon = lexicon.withColumn(name, F.lit(None).cast(kind))
+        # Words that both sides have equally often are matched by then, but a lookup costs less than to tell.
+        words = rows.select(*keys, F.explode(F.array_distinct(F.concat("_p", "_r"))).alias("word")).join(lexicon, "word")
+        facts = words.groupBy(*keys).agg(F.collect_list(F.struct("word", "stem", "syns")).alias("_facts"))
+        rows = rows.join(facts, keys, "left")
     else:
-        tokens = tokens.withColumn("syns", F.lit(None).cast("array<string>"))
-    is_p, is_r = F.col("side") == "p", F.col("side") == "r"
-    per_row = tokens.groupBy(*keys).agg(
-        F.max("pred_len").alias("pred_len"),
-        F.max("ref_len").alias("ref_len"),
-        F.collect_list(F.when(is_p & ~free, F.struct(F.col("pos").alias("pp"), F.col("partner").alias("rp")))).alias("m12"),
-        F.collect_list(
-            F.when(is_p & free & F.col("syns").isNotNull(), F.struct(F.col("pos"), F.col("tok"), F.col("syns")))
-        ).alias("p3"),
-        F.collect_list(F.when(is_r & free, F.struct(F.col("pos"), F.col("tok")))).alias("r3"),
+        rows = rows.withColumn("_facts", F.lit(None).cast("array<struct<word:string,stem:string,syns:array<string>>>"))
+    scored = rows.select(
+        *keys, F.size("_p").alias("pred_len"), F.size("_r").alias("ref_len"), alignments(F.col("_p"), F.col("_r"), F.col("_facts")).alias("_a")
     )
-    matches = F.array_sort(F.concat(F.col("m12"), _greedy_synonyms(F.col("p3"), F.col("r3"))))
-    scored = per_row.select(*keys, "pred_len", "ref_len", matches.alias("_m"))
-    m = F.size("_m")
+    m, chunks = F.col("_a.matches"), F.col("_a.chunks")
     precision = F.when(F.col("pred_len") > 0, m / F.col("pred_len")).otherwise(F.lit(0.0))
     recall = F.when(F.col("ref_len") > 0, m / F.col("ref_len")).otherwise(F.lit(0.0))
     fmean = F.when(m > 0, precision * recall / (ALPHA * precision + (1 - ALPHA) * recall)).otherwise(F.lit(0.0))
-    chunks = _chunks(F.col("_m"))
     penalty = GAMMA * F.pow(chunks / m, BETA)
     score = F.when(m > 0, fmean * (1 - penalty)).otherwise(F.lit(0.0))
     return scored.select(

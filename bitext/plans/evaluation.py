@@ -4,9 +4,8 @@ system, system comparisons, bootstrap intervals and coverage.
 The scored set is the current output per (item_id, system) joined to the
 test item; rows naming unknown items drop and rows with a null reference
 are counted, not scored. Every per-row statistic is keyed by
-(item_id, system), so after the join the n-gram counts, METEOR windows and
-per-row aggregates all reuse its partitioning; the per-system aggregates at
-the end combine on the map side.
+(item_id, system) and computed where the row is; the per-system aggregates
+at the end combine on the map side.
 """
 
 from __future__ import annotations
@@ -318,7 +317,8 @@ def attempts(hyps: DataFrame, tests: DataFrame, stems, synonyms) -> DataFrame:
         tokenize_13a(F.coalesce(F.col("translated"), F.lit(""))).alias("pred_tokens"),
         tokenize_13a("reference").alias("ref_tokens"),
     )
-    s = segment_scores(lowered(scored), ["item_id", "system", "which"], stems, synonyms)
+    keys = ["item_id", "system", "which"]
+    s = meteor_scores(tokenised_once(scored, keys), stems, synonyms, keys)
     delta = s.groupBy("item_id", "system").agg(
         F.abs(F.max(F.when(F.col("which") == "last", F.col("score"))) - F.max(F.when(F.col("which") == "first", F.col("score")))).alias("d")
     )
@@ -455,14 +455,14 @@ def corpus_bleu(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def meteor_segment_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
-    m = meteor_scores(scored_set(_joined(spark, source_dir)), stems, syns)
+    m = meteor_scores(tokenised_once(scored_set(_joined(spark, source_dir))), stems, syns)
     return m.select(*KEYS, "matches", "chunks", "precision", "recall", "fmean", "score")
 
 
 def corpus_meteor(spark: SparkSession, source_dir: str) -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
     joined = _joined(spark, source_dir)
-    met = meteor_by_system(meteor_scores(scored_set(joined), stems, syns))
+    met = meteor_by_system(meteor_scores(tokenised_once(scored_set(joined)), stems, syns))
     out = null_reference_counts(joined).join(met, "system")  # a system without a scored item has no score
     return out.select(
         "system",
@@ -496,12 +496,12 @@ def scores_by_length_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
 def worst_segments_top_k(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
     scored = scored_set(_joined(spark, source_dir))
-    return worst_segments(meteor_scores(scored, stems, syns), scored, k)
+    return worst_segments(meteor_scores(tokenised_once(scored), stems, syns), scored, k)
 
 
 def segment_score_deltas(spark: SparkSession, source_dir: str, base: str = "base", candidate: str = "tuned") -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
-    scored = scored_set(_joined(spark, source_dir))
+    scored = tokenised_once(scored_set(_joined(spark, source_dir)))
     return score_deltas(meteor_scores(scored, stems, syns), base, candidate).select(
         "item_id", "base_score", "candidate_score", "delta"
     )

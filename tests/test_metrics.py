@@ -125,3 +125,9 @@ def test_matches_are_counted_within_each_row(scored):
     """A row for every n-gram would make the sort many times the size of the texts."""
     plan = plan_of(segment_stats(scored, KEYS, max_n=6))
     assert "Generate" not in plan and "Aggregate" not in plan
+
+
+def test_words_are_aligned_within_each_row(spark, scored):
+    lexicons = spark.createDataFrame([("a", "b")], "word string, stem string"), spark.createDataFrame([("a", "b")], "word string, synonym string")
+    plan = plan_of(segment_scores(scored, KEYS, *lexicons))
+    assert "Window" not in plan and "Expand" not in plan
