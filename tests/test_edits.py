@@ -80,3 +80,10 @@ def test_review_sample_ignores_repeated_rows(spark, data_root):
     assert got and len(got) == len({(r["system"], r["finding"], r["item_id"]) for r in got})
     tests = {r["item_id"]: r["eng"] for r in read_table(spark, base, "test_rows").collect()}
     assert all(r["eng"] == tests[r["item_id"]] for r in got)
+
+
+def test_counting_is_spread_over_all_cores(spark):
+    """Partitions small in bytes take long here, so Spark must not merge them."""
+    row = (1, "a", "x", "x", ["x"], ["x"])
+    scored = spark.createDataFrame([row], "item_id long, system string, translated string, reference string, pred_tokens array<string>, ref_tokens array<string>")
+    assert "REPARTITION_BY_NUM" in evaluation.edit_rates(scored)._jdf.queryExecution().executedPlan().toString()
