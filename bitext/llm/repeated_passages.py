@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from bitext.llm import tables
 from bitext.llm.words import mix, slices, utf8
 from bitext.sources.shipping import ship_by_value, worker_state
+from bitext.sources.workspace import free_shuffles
 
 LENGTH = 200
 GRAM = 48
@@ -297,19 +298,19 @@ def counted_strings(cut: DataFrame) -> DataFrame:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """For ``docs`` (id, text as binary): id and its anchors in repeated
     strings, with the offsets at which those strings start before them."""
-    tables.free_shuffles(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     anchored = tables.Rounds(docs.sparkSession, "anchors")
     found = anchored.next(find_anchors(docs))
     again = tables.stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-grams")
     found = anchored.next(found.join(again, "gram", "left_semi"))
-    tables.free_shuffles(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     around = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("one"))
     around = tables.stored(around, "surroundings")
-    tables.free_shuffles(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     grams = around.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
     contested = around.join(grams, "gram").select("one.id", F.struct("one.place", "gram", "around").alias("wanted"), (F.col("kinds") > CROWD).alias("crowded"))
     contested = tables.stored(contested, "contested")
-    tables.free_shuffles(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     crowded = not contested.where("crowded").isEmpty()
 
     def cut(which: DataFrame) -> DataFrame:
@@ -324,7 +325,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     repeats = around.where("n > 1").select("gram", "around", whole.alias("ranges"))
     single = around.where("n = 1").select("gram", "around")
     repeats = tables.stored(repeats.union(offsets.join(single, ["gram", "around"], "left_semi")), "offsets")
-    tables.free_shuffles(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     return found.join(repeats, ["gram", "around"]).groupBy("id").agg(F.collect_list(F.struct("place", "ranges")).alias("found"))
 
 

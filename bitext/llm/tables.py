@@ -12,12 +12,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let go of the shuffle files of finished steps. Spark deletes them once
-    nothing refers to them, which it only notices when the driver collects garbage."""
-    spark._jvm.System.gc()
-
-
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a result to the shared folder and read it back. This cuts the
     lineage: a lost executor repeats no earlier step, and no step runs twice."""
