@@ -3,7 +3,8 @@
 Pages of one host come from one template. Their trees of block elements are
 aligned by simple tree matching and merged into a wrapper: a node whose text is
 the same on every page is template, a node whose text varies is a slot. In long
-lists of siblings, all that are alike are one slot. Copies of a page count once:
+lists of siblings, all that are alike are one slot; there a text is template if
+most pages have it, which Spark counts text by text. Copies of a page count once:
 they meet by a hash of their text, as trees that hold hashes in place of texts.
 Wrappers merge like sums, so each task then folds its own pages first.
 
@@ -187,6 +188,22 @@ def wrapper(node: list) -> list:
     return [node[0], 0, 1, children]
 
 
+def placed_texts(root: list) -> list[dict]:
+    """Place and hash of every text of a page, once each, and whether it stands in a
+    list that ``wrapper`` merges into slots."""
+    found: dict[tuple[str, int], bool] = {}
+    below = [(root, "", False)]
+    while below:
+        node, place, listed = below.pop()
+        if node[0] == "#":
+            key = place, zlib.crc32(node[1].encode())
+            found[key] = listed or found.get(key, False)
+        else:
+            listed = listed or len(node[2]) > MANY
+            below += [(child, f"{place}{node[0]}>", listed) for child in node[2]]
+    return [{"place": place, "text": text, "listed": listed} for (place, text), listed in found.items()]
+
+
 def page_hash(node: list) -> int:
     """A hash of all text blocks of a page, in order."""
     found, below = hashlib.blake2b(digest_size=8), [node]
@@ -277,6 +294,17 @@ def host_of(url: str) -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
+def common_in_lists(pages: DataFrame) -> DataFrame:
+    """Of ``pages`` (host, texts), all different: the texts that most pages of a host
+    have at a place that is in a long list on any of them: host, common."""
+    texts = pages.select("host", F.inline("texts"))
+    lists = texts.where("listed").select("host", "place").distinct()
+    counts = texts.groupBy("host", "place", "text").agg(F.count("*").alias("having")).where(F.col("having") >= AGREE)
+    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    common = counts.join(lists, ["host", "place"], "left_semi").join(totals, "host").where(F.col("having") >= SHARE * F.col("pages"))
+    return common.groupBy("host").agg(F.collect_list(F.concat("place", F.col("text").cast("string"))).alias("common"))
+
+
 def learn_templates(pages: DataFrame) -> DataFrame:
     """The template texts of every host of ``pages`` (host, html): host, template."""
     ship_by_value("bitext")
@@ -285,7 +313,9 @@ def learn_templates(pages: DataFrame) -> DataFrame:
         for rows in slices(batches, "html"):
             roots = [Page(html or "").root for html in rows.column("html").to_pylist()]
             trees = [json.dumps(wrapper(root), separators=(",", ":")) for root in roots]
-            yield pa.record_batch([rows.column("host"), pa.array(map(page_hash, roots), pa.int64()), pa.array(trees, pa.string())], names=["host", "page", "tree"])
+            texts = pa.array(map(placed_texts, roots), pa.list_(pa.struct({"place": pa.string(), "text": pa.int64(), "listed": pa.bool_()})))
+            hashes = pa.array(map(page_hash, roots), pa.int64())
+            yield pa.record_batch([rows.column("host"), hashes, pa.array(trees, pa.string()), texts], names=["host", "page", "tree", "texts"])
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
@@ -310,13 +340,16 @@ def learn_templates(pages: DataFrame) -> DataFrame:
 
     def settle(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"host": rows["host"], "template": [json.dumps(fixed(json.loads(t))) for t in rows["tree"]]})
+            found = [sorted({*fixed(json.loads(t)), *(() if c is None else c)}) for t, c in zip(rows["tree"], rows["common"])]
+            yield pd.DataFrame({"host": rows["host"], "template": list(map(json.dumps, found))})
 
-    different = pages.select("host", "html").mapInArrow(read, "host string, page long, tree string").dropDuplicates(["host", "page"])
+    read_pages = pages.select("host", "html").mapInArrow(read, "host string, page long, tree string, texts array<struct<place: string, text: long, listed: boolean>>")
+    different = tables.stored(read_pages.dropDuplicates(["host", "page"]), "page-trees")
     partial = different.select("host", "tree").mapInArrow(fold, "host string, tree string")
     # A large host has a wrapper from every task; they meet in two steps.
     some = partial.groupBy("host", F.pmod(F.xxhash64("tree"), F.lit(64))).applyInPandas(combine, "host string, tree string")
-    return some.groupBy("host").applyInPandas(combine, "host string, tree string").mapInPandas(settle, "host string, template string")
+    wrappers = some.groupBy("host").applyInPandas(combine, "host string, tree string")
+    return wrappers.join(common_in_lists(different), "host", "left").mapInPandas(settle, "host string, template string")
 
 
 def extract(pages: DataFrame, templates: DataFrame) -> DataFrame:

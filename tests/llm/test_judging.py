@@ -196,6 +196,13 @@ def test_wrappers_decide_on_pages_without_marked_content(spark):
     assert main_texts(spark, pages) == [f"Text {i} of this page\nPart {i}\nMore {i}" for i in range(8)]
 
 
+def test_template_texts_in_long_lists_are_left_out(spark):
+    """Made-up pages whose paragraphs stand beside texts of the template."""
+    own = [[f"Text {i} part {j}" for j in range(3 if i == 5 else 45)] for i in range(8)]
+    pages = ["<body><div><p>Tell a friend</p>" + "".join(f"<p>{t}</p>" for t in texts) + "<p>Print this page</p></div></body>" for texts in own]
+    assert main_texts(spark, pages) == ["\n".join(texts) for texts in own]
+
+
 def test_surroundings_stay_closed_and_content_stays_open(spark):
     story = "<article><h1>Title</h1><p class='share-price'>Shares rose.</p><div class='related'><p>A related finding.</p><a>Read this too</a></div><math><mi>x</mi></math></article>"
     around = "<section class='comments'><article><p>First!</p></article></section><aside><article><p>Teaser</p></article></aside><div class='site-nav-menu'>Menu</div>"
