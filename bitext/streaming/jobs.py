@@ -135,6 +135,16 @@ def stream_audit_counts_hourly(
     )
 
 
+def with_replies(notes: DataFrame, replies: DataFrame) -> DataFrame:
+    """``notes`` with the reply stored for each, if there is one.
+
+    The replies of a small batch would fit a broadcast, but over a long stream all of
+    them would pass through the driver, so they are joined by a shuffle."""
+    wanted = replies.join(notes.select("note_id"), "note_id", "left_semi")
+    one = wanted.groupBy("note_id").agg(F.max("translated").alias("translated"))
+    return notes.join(one.hint("merge"), "note_id", "left")
+
+
 def stream_translate_notes(
     spark: SparkSession,
     source_dir: str,
@@ -166,14 +176,13 @@ def stream_translate_notes(
         if store.has_batch(s, output_table, name):
             return
         if not store.has_batch(s, replies_table, name):
-            known = store.read_batches(s, replies_table, REPLIES).select("note_id")
+            # Only this batch's ids are sent around, not those of all replies so far.
+            known = store.read_batches(s, replies_table, REPLIES).select("note_id").join(batch.select("note_id"), "note_id", "left_semi")
             todo = batch.where(F.col("text").isNotNull()).dropDuplicates(["note_id"]).join(known, "note_id", "left_anti")
             todo = note_prompts(todo).select("note_id", "prompt", row_seed(seed, "note_id").alias("seed"))
             replies = generate(todo, "note_id", "prompt", "seed", factory, config, batch_size, partitions)
             replies.select("note_id", trim_ws("reply").alias("translated")).write.parquet(store.batch_path(replies_table, name))
-        wanted = store.read_batches(s, replies_table, REPLIES).join(batch.select("note_id"), "note_id", "left_semi")
-        all_replies = wanted.groupBy("note_id").agg(F.max("translated").alias("translated"))
-        rows = batch.join(all_replies, "note_id", "left").select(
+        rows = with_replies(batch, store.read_batches(s, replies_table, REPLIES)).select(
             *[f.name for f in NOTE_OUTPUT.fields if f.name != "translated"],
             F.when(F.col("text").isNull(), F.lit(None)).otherwise(F.col("translated")).alias("translated"),
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bitext.operators.upsert import upsert_hypotheses
 from bitext.plans import audits, translation
 from bitext.sources.tables import read_table
+from bitext.streaming import jobs as streaming
 
 
 @dataclass(frozen=True)
@@ -139,3 +140,12 @@ def test_stopped_table_translation_goes_on(spark, tmp_path, model):
     whole = translation.translate_table(table, model, str(tmp_path / "t"), commit_rows=10)
     assert sorted(r["translated"] for r in whole.collect()) == sorted(f"번역: text {i}" for i in range(40))
     assert len(model.asked()) == 40 and whole.columns == ["row", "text", "translated"]
+
+
+def test_stored_replies_are_not_broadcast(spark):
+    notes = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (1, "a")], "note_id long, text string")
+    replies = spark.createDataFrame([(1, "x"), (1, "x"), (3, "y")], "note_id long, translated string")
+    found = streaming.with_replies(notes, replies)
+    assert sorted((r["text"], r["translated"]) for r in found.collect()) == [("a", "x"), ("a", "x"), ("b", None), ("c", None)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan
