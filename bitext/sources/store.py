@@ -24,6 +24,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bitext.sources.workspace import fresh_dir
+
 _SUCCESS = "_SUCCESS"
 
 
@@ -63,6 +65,14 @@ def _unique(table: str, prefix: str, logical: str) -> str:
     return os.path.join(table, f"{prefix}{logical}.{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a costly step to a new shared folder and read it back, so that all that
+    builds on it does not compute it anew."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- versions
 
 

@@ -43,3 +43,18 @@ def test_rows_without_letters_and_single_kinds(spark):
         assert chances([("1", domain, "the heart", "심장"), ("2", domain, "a court", "법원")]) == {"a": pytest.approx(chance), "b": None, "c": None}
     both = chances([("1", "기초의학", "the heart", "심장"), ("2", "law", "a court", "법원")])
     assert both["a"] > 0.5 and both["b"] is None
+
+
+def test_training_and_judging_read_the_rows_once(spark):
+    # Made-up rows.
+    rows = [(str(i), ("의학", "law", None)[i % 3], ("the heart", "a court", "the heart")[i % 3], "본문") for i in range(30)]
+    read = spark.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = recovery.medical_chances(spark.createDataFrame(rows, SCHEMA).mapInPandas(run, SCHEMA)).collect()
+    assert len(found) == 10 and all(r["medical"] for r in found)
+    assert read.value == len(rows)
