@@ -16,6 +16,7 @@ from bitext.operators.numbering import numbered
 from bitext.plans.common import output_dir, read_partitioned, write_partitioned
 from bitext.plans.prepare import current_pairs
 from bitext.plans.training import MAX_LENGTH, prompt_rows
+from bitext.sources.store import stored
 from bitext.sources.tables import read_table
 
 BATCH = 8
@@ -52,7 +53,8 @@ def length_grouped_batches(
     the model's tokenizer."""
     pairs = current_pairs(read_table(spark, source_dir, "corpus_rows"), read_table(spark, source_dir, "test_rows"))
     length = F.least(count_tokens("prompt"), F.lit(max_length)).cast("int")
-    examples = prompt_rows(pairs).select("split", "sn", "prompt", length.alias("length"))
+    # Numbering reads the examples several times; their tokens are counted once.
+    examples = stored(prompt_rows(pairs).select("split", "sn", "prompt", length.alias("length")), "measured_examples")
     batches = group_by_length(examples, batch_size, seed).select("split", "batch", "sn", "prompt", "length", "padded_length")
     path = output_dir(spark, "length_grouped_batches", source_dir, out_dir)
     write_partitioned(batches, path)

@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from bitext.plans import batches, training
@@ -52,3 +53,17 @@ def test_order_follows_the_seed_alone(spark):
 
 def test_no_examples(spark):
     assert batches.group_by_length(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tokens_are_counted_once_for_each_example(spark, data_root, tmp_path):
+    counted = spark.sparkContext.accumulator(0)
+
+    def count_tokens(column):
+        def run(text):
+            counted.add(1)
+            return len(text)
+
+        return F.udf(run, "int")(column)
+
+    found = batches.length_grouped_batches(spark, os.path.join(data_root, "odd"), str(tmp_path / "batches"), count_tokens)
+    assert found.count() == counted.value > 0
