@@ -103,7 +103,9 @@ def segment_scores(
     """
     keys = list(keys)
     pred, ref = F.col(prediction_tokens), F.col(reference_tokens)
-    rows = df.select(*keys, pred.alias("_p"), ref.alias("_r"))
+    # A struct is never null, and explode_outer drops no row: with plain keys or explode, Spark
+    # would filter one of the two readers of ``df`` early, and compute all of ``df`` for each.
+    rows = df.select(F.struct(*keys).alias("_key"), pred.alias("_p"), ref.alias("_r"))
     lexicons = [t for t in (None if stems is None else stem_table(stems), None if synonyms is None else synonym_table(synonyms)) if t is not None]
     if lexicons:
         lexicon = reduce(lambda a, b: a.join(b, "word", "full"), lexicons)
@@ -111,13 +113,13 @@ def segment_scores(
             if name not in lexicon.columns:
                 lexicon = lexicon.withColumn(name, F.lit(None).cast(kind))
         # Words that both sides have equally often are matched by then, but a lookup costs less than to tell.
-        words = rows.select(*keys, F.explode(F.array_distinct(F.concat("_p", "_r"))).alias("word")).join(lexicon, "word")
-        facts = words.groupBy(*keys).agg(F.collect_list(F.struct("word", "stem", "syns")).alias("_facts"))
-        rows = rows.join(facts, keys, "left")
+        words = rows.select("_key", F.explode_outer(F.array_distinct(F.concat("_p", "_r"))).alias("word")).join(lexicon, "word")
+        facts = words.groupBy("_key").agg(F.collect_list(F.struct("word", "stem", "syns")).alias("_facts"))
+        rows = rows.join(facts, "_key", "left")
     else:
         rows = rows.withColumn("_facts", F.lit(None).cast("array<struct<word:string,stem:string,syns:array<string>>>"))
     scored = rows.select(
-        *keys, F.size("_p").alias("pred_len"), F.size("_r").alias("ref_len"), alignments(F.col("_p"), F.col("_r"), F.col("_facts")).alias("_a")
+        "_key.*", F.size("_p").alias("pred_len"), F.size("_r").alias("ref_len"), alignments(F.col("_p"), F.col("_r"), F.col("_facts")).alias("_a")
     )
     m, chunks = F.col("_a.matches"), F.col("_a.chunks")
     precision = F.when(F.col("pred_len") > 0, m / F.col("pred_len")).otherwise(F.lit(0.0))

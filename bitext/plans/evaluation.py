@@ -57,8 +57,9 @@ def tokenised_once(scored: DataFrame, keys=KEYS) -> DataFrame:
     """The tokens of a scored set behind an exchange, which all metrics read.
 
     Without it every metric tokenises the texts anew. The exchange deals rows by
-    the keys that the metrics group by, so they need no further one."""
-    return scored.select(*keys, "pred_tokens", "ref_tokens").repartition(*keys)
+    the keys as one struct, as METEOR groups them. Spark would leave out one by the
+    plain keys where the outputs are dealt by them already."""
+    return scored.select(*keys, "pred_tokens", "ref_tokens").repartition(F.struct(*keys))
 
 
 def lowered(scored: DataFrame) -> DataFrame:
@@ -85,13 +86,22 @@ def meteor_by_system(scores: DataFrame, group_by=("system",)) -> DataFrame:
     return scores.groupBy(*group_by).agg(F.avg("score").alias("meteor"), F.count(F.lit(1)).alias("pairs"))
 
 
+def beside(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join scores with what else is known of the same groups; nulls are equal.
+
+    Plain keys would make Spark filter nulls out of the rows behind one side, which
+    could then no longer share the exchange of ``tokenised_once``."""
+    group = F.struct(*keys).alias("_group")
+    return left.select("*", group).join(right.select(group, *(c for c in right.columns if c not in keys)), "_group", how).drop("_group")
+
+
 def evaluation(joined: DataFrame, stems: DataFrame | None, synonyms: DataFrame | None) -> DataFrame:
     """Per system: corpus BLEU, mean METEOR, scored pairs, null references."""
     scored = tokenised_once(scored_set(joined))
     bleu = corpus_score(bleu_stats(scored)).select("system", "bleu")
     meteor = meteor_by_system(meteor_scores(scored, stems, synonyms))
     nulls = null_reference_counts(joined)
-    out = nulls.join(meteor, "system", "left").join(bleu, "system", "left")
+    out = beside(beside(nulls, meteor, ["system"], "left"), bleu, ["system"], "left")
     return out.select(
         "system",
         F.coalesce("bleu", F.lit(0.0)).alias("bleu"),
@@ -153,7 +163,7 @@ def by_length_bucket(stats: DataFrame, meteor: DataFrame) -> DataFrame:
     met = meteor.withColumn("bucket", length_bucket(F.col("ref_len"))).groupBy("system", "bucket").agg(
         F.avg("score").alias("meteor")
     )
-    return bleu.join(met, ["system", "bucket"]).select("system", "bucket", "pairs", "bleu", "meteor")
+    return beside(bleu, met, ["system", "bucket"], "inner").select("system", "bucket", "pairs", "bleu", "meteor")
 
 
 def worst_segments(meteor: DataFrame, scored: DataFrame, k: int = 20) -> DataFrame:
@@ -163,7 +173,7 @@ def worst_segments(meteor: DataFrame, scored: DataFrame, k: int = 20) -> DataFra
         salt_columns=["item_id"],
     )
     text = scored.select("item_id", "system", "translated", "reference")
-    return worst.join(text, KEYS).select(
+    return beside(worst, text, KEYS, "inner").select(
         "system", F.col("rank").cast("int"), "item_id", "score", "translated", "reference"
     )
 
@@ -323,7 +333,7 @@ def attempts(hyps: DataFrame, tests: DataFrame, stems, synonyms) -> DataFrame:
         F.abs(F.max(F.when(F.col("which") == "last", F.col("score"))) - F.max(F.when(F.col("which") == "first", F.col("score")))).alias("d")
     )
     mean = delta.groupBy("system").agg(F.avg("d").alias("mean_abs_delta"))
-    return counts.join(mean, "system", "left").select(
+    return beside(counts, mean, ["system"], "left").select(
         "system", F.col("retried_items").cast("bigint"), F.col("changed").cast("bigint"), "mean_abs_delta"
     )
 
@@ -465,7 +475,7 @@ def corpus_meteor(spark: SparkSession, source_dir: str) -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
     joined = _joined(spark, source_dir)
     met = meteor_by_system(meteor_scores(tokenised_once(scored_set(joined)), stems, syns))
-    out = null_reference_counts(joined).join(met, "system")  # a system without a scored item has no score
+    out = beside(null_reference_counts(joined), met, ["system"], "inner")  # a system without a scored item has no score
     return out.select(
         "system",
         "meteor",
@@ -485,7 +495,7 @@ def evaluate_translations(spark: SparkSession, source_dir: str, out_dir: str | N
 
 def compare_systems(spark: SparkSession, source_dir: str, base: str = "base", candidate: str = "tuned") -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
-    scored = tokenised_once(scored_set(_joined(spark, source_dir)))
+    scored = tokenised_once(scored_set(_joined(spark, source_dir).where(F.col("system").isin(base, candidate))))
     return comparison(bleu_stats(scored), meteor_scores(scored, stems, syns), base, candidate)
 
 
@@ -503,7 +513,7 @@ def worst_segments_top_k(spark: SparkSession, source_dir: str, k: int = 20) -> D
 
 def segment_score_deltas(spark: SparkSession, source_dir: str, base: str = "base", candidate: str = "tuned") -> DataFrame:
     stems, syns = _lexicons(spark, source_dir)
-    scored = tokenised_once(scored_set(_joined(spark, source_dir)))
+    scored = tokenised_once(scored_set(_joined(spark, source_dir).where(F.col("system").isin(base, candidate))))
     return score_deltas(meteor_scores(scored, stems, syns), base, candidate).select(
         "item_id", "base_score", "candidate_score", "delta"
     )

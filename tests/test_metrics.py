@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bitext.functions import lower_tokens, tokenize_13a
 from bitext.operators.bleu import corpus_score, segment_stats
 from bitext.operators.meteor import segment_scores
+from bitext.plans import evaluation
 
 CASES = [
     (1, "the cat sat on the mat", "the cat sat on the mat", (6, 5, 4, 3), (6, 1), 0.997685),
@@ -131,3 +132,11 @@ def test_words_are_aligned_within_each_row(spark, scored):
     lexicons = spark.createDataFrame([("a", "b")], "word string, stem string"), spark.createDataFrame([("a", "b")], "word string, synonym string")
     plan = plan_of(segment_scores(scored, KEYS, *lexicons))
     assert "Window" not in plan and "Expand" not in plan
+
+
+@pytest.mark.parametrize("job", ["corpus_meteor", "system_leaderboard", "scores_by_length_bucket", "compare_systems", "segment_score_deltas", "worst_segments_top_k"])
+def test_texts_are_tokenised_once(spark, data_root, job):
+    scores = getattr(evaluation, job)(spark, f"{data_root}/sf0.001")
+    scores.collect()
+    ran = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("AS pred_tokens#") == 1
