@@ -69,24 +69,25 @@ def _worker_tokenizer(spec: JsonTokenizer):
     return worker_state(("tokenizer", spec.path, file.st_size, file.st_mtime_ns), spec.load)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.ArrayType(T.ShortType()))
 def _utf8_ids(texts: pa.Array) -> pa.Array:
     """A batch of strings as lists of their UTF-8 byte values.
 
     The binary view shares the string buffer: its offsets become the list
-    offsets and its bytes, widened to int64, the list values.
+    offsets and its bytes the list values. They are widened to 16 bits only, as
+    a worker holds the ids of thousands of texts at once.
     """
     b = pc.cast(texts, pa.large_binary())
     offsets = np.frombuffer(b.buffers()[1], dtype=np.int64)[b.offset : b.offset + len(b) + 1]
     buf = b.buffers()[2]
     data = np.frombuffer(buf, dtype=np.uint8) if buf is not None else np.empty(0, np.uint8)
-    values = pa.array(data[offsets[0] : offsets[-1]].astype(np.int64))
+    values = pa.array(data[offsets[0] : offsets[-1]].astype(np.int16))
     return pa.LargeListArray.from_arrays(pa.array(offsets - offsets[0]), values, mask=b.is_null())
 
 
 def _byte_ids(c: Column) -> Column:
     ship_by_value("bitext")
-    return _utf8_ids(c)
+    return _utf8_ids(c).cast("array<bigint>")
 
 
 def _json_encoder(spec: JsonTokenizer):
@@ -170,7 +171,8 @@ def _utf8_text(ids: pa.Array) -> pa.Array:
 def decode_bytes(ids: Column | str) -> Column:
     """UTF-8 text of byte ids; a sequence cut short becomes U+FFFD."""
     ship_by_value("bitext")
-    return _utf8_text(F.col(ids) if isinstance(ids, str) else ids)
+    ids = F.col(ids) if isinstance(ids, str) else ids
+    return _utf8_text(F.transform(ids, lambda x: x.bitwiseAND(F.lit(255)).cast("smallint")))  # a quarter of the memory
 
 
 def _json_decoder(spec: JsonTokenizer):
